@@ -1,7 +1,7 @@
 """Array expressions over id lists.
 
-All of them are sort-based (``array_sort`` then neighbour comparisons), so their
-cost is O(L log L) in the list length even for very long lists.
+Each is a single pass of built-in array functions (filter, distinct, sort), so the
+cost stays O(L log L) in the list length even for very long lists.
 """
 
 from __future__ import annotations
@@ -21,21 +21,3 @@ def clean_friends(friends: Column, user_id: Column) -> Column:
     A null list stays null.
     """
     return F.array_sort(F.array_distinct(F.filter(friends, lambda x: x.isNotNull() & (x != user_id))))
-
-
-def id_counts(ids: Column) -> Column:
-    """Distinct non-null ids of a list with their multiplicity.
-
-    Returns ``array<struct<id, n>>`` in ascending id order: the sorted list is cut
-    into runs of equal ids and each run becomes one entry.
-    """
-    s = F.array_sort(non_null_ids(ids))
-    n = F.size(s)
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                      lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))))
-    m = F.size(starts)
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
-        lambda j: F.struct(F.get(s, F.get(starts, j)).alias("id"),
-                           (F.coalesce(F.get(starts, j + 1), n) - F.get(starts, j)).alias("n")))
-    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<id:bigint,n:int>>"))

@@ -24,7 +24,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.lists import clean_friends, id_counts
+from orchard.functions.lists import clean_friends
 
 PAIR = ["user_a", "user_b"]
 
@@ -175,6 +175,15 @@ def top_mutual_pair_profiles(adjacency: DataFrame, profiles: DataFrame, k: int =
                .orderBy(F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b"))
 
 
+def raw_id_counts(adjacency: DataFrame) -> DataFrame:
+    """``user_id, id, n``: multiplicity of each non-null id in a user's list as stored
+    (repeats and the user's own id kept). One aggregation keyed by ``(user_id, id)``,
+    so a long list is spread over many keys rather than handled as one array."""
+    return (adjacency.select("user_id", F.explode("friends").alias("id"))
+            .where(F.col("id").isNotNull())
+            .groupBy("user_id", "id").agg(F.count(F.lit(1)).alias("n")))
+
+
 def pair_repeated_friend_counts(adjacency: DataFrame) -> DataFrame:
     """Per listed pair: distinct ids occurring at least twice across both raw lists.
 
@@ -183,19 +192,17 @@ def pair_repeated_friend_counts(adjacency: DataFrame) -> DataFrame:
     probed for ``m_l``; ids occurring only in ``l`` count when ``m_l >= 2``, which is
     ``repeats(l)`` minus those already seen in ``s``.
     """
-    raw = adjacency.select("user_id", id_counts(F.col("friends")).alias("ids"))
-    raw = raw.select("user_id", "ids", F.size("ids").alias("n_raw"),
-                     F.size(F.filter("ids", lambda c: c["n"] >= 2)).alias("n_rep"))
-    users = users_with_lists(adjacency).join(raw, "user_id")
+    counts = raw_id_counts(adjacency)
+    sizes = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_raw"),
+                                          F.count_if(F.col("n") >= 2).alias("n_rep"))
+    users = users_with_lists(adjacency).join(sizes, "user_id")
     pairs = pairs_with(users, ["n_raw", "n_rep"])
     oriented = _orient(pairs, "n_raw_a", "n_raw_b")
     rep_l = F.when(F.col("l") == F.col("user_a"), F.col("n_rep_a")).otherwise(F.col("n_rep_b"))
     oriented = oriented.select(*PAIR, "s", "l", rep_l.alias("rep_l"))
-    expanded = (oriented.join(raw.select(F.col("user_id").alias("s"), "ids"), "s")
-                .select(*PAIR, "l", "rep_l", F.inline("ids")).withColumnRenamed("n", "n_s")
-                .withColumnRenamed("id", "x"))
-    probe = raw.select(F.col("user_id").alias("l"), F.inline("ids")).select(
-        "l", F.col("id").alias("x"), F.col("n").alias("n_l"))
+    expanded = oriented.join(counts.select(F.col("user_id").alias("s"), F.col("id").alias("x"),
+                                           F.col("n").alias("n_s")), "s")
+    probe = counts.select(F.col("user_id").alias("l"), F.col("id").alias("x"), F.col("n").alias("n_l"))
     hits = expanded.join(probe, ["l", "x"], "left").withColumn("n_l", F.coalesce("n_l", F.lit(0)))
     per_pair = hits.groupBy(*PAIR).agg(
         F.any_value("rep_l").alias("rep_l"),
