@@ -19,12 +19,15 @@ adaptive execution splits any partition that is still skewed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.lists import clean_friends
+from orchard.session import run_dir
+from orchard.sources.sinks import write_table
 
 PAIR = ["user_a", "user_b"]
 
@@ -295,3 +298,110 @@ def users_without_profiles(adjacency: DataFrame, profiles: DataFrame) -> DataFra
     lists = clean_lists(adjacency)
     return (lists.join(profiles.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.coalesce(F.col("n_friends") > 0, F.lit(False)).alias("has_list")))
+
+
+# ---------------------------------------------------------------- friend suggestions
+
+def neighbours(adjacency: DataFrame) -> DataFrame:
+    """Undirected neighbour rows ``x, y`` (both directions, each once) from all listings."""
+    lst = listings(adjacency)
+    return (lst.select(F.col("lister").alias("x"), F.col("listed").alias("y"))
+            .unionByName(lst.select(F.col("listed").alias("x"), F.col("lister").alias("y")))
+            .distinct())
+
+
+def _ranked_members(sigs: DataFrame, block_ids: int) -> DataFrame:
+    """``S, v, r``: members of each heavy-friend set ``S`` with their 0-based rank by id.
+
+    Ranks inside a set are built from id blocks of ``block_ids`` consecutive ids: a
+    row number inside each (set, block) group - at most ``block_ids`` rows - plus the
+    number of members in the set's earlier blocks, so no task holds a whole set.
+    """
+    blocked = sigs.withColumn("blk", F.floor(F.col("v") / F.lit(block_ids)))
+    local = F.row_number().over(Window.partitionBy("S", "blk").orderBy("v"))
+    sizes = blocked.groupBy("S", "blk").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("S").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("S", "blk", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("off"))
+    return (blocked.withColumn("local", local).join(offsets, ["S", "blk"])
+            .select("S", "v", (F.col("off") + F.col("local") - 1).alias("r")))
+
+
+def friend_suggestions(adjacency: DataFrame, n: int = 10, hub_degree: int | None = None,
+                       block_ids: int = 1 << 16, work_dir: str | None = None) -> DataFrame:
+    """Per user, the ``n`` non-friends sharing the most friends: ``user_id, rank,
+    candidate_id, mutual_count`` (ties to the smaller candidate id).
+
+    Friendship is undirected over all listings. The shared-friend count of ``(u, v)``
+    sums over common friends ``w``; listing every pair of ``w``'s friends costs
+    ``deg(w)^2``, which a hub makes quadratic in the table. So friends are split by
+    degree at ``hub_degree`` (default: the square root of the neighbour-row count,
+    which leaves at most that many heavy friends):
+
+    * light friends (degree <= threshold) emit their friend pairs, at most
+      ``threshold`` rows per neighbour row, summed per pair;
+    * heavy friends contribute ``|H(u) & H(v)|``, with ``H(x)`` the sorted set of x's
+      heavy friends - a short array, never a hub's list.
+
+    A candidate reached through a light friend gets its light count plus that
+    intersection. Candidates reached only through heavy friends score the
+    intersection alone, which depends only on ``H(v)``: users are grouped by their
+    set ``S``, and for each ``(u, S)`` only the ``n + k`` lowest-id members of ``S``
+    are read, ``k`` counting members that ``u`` must skip (itself, its friends and
+    light-reached users), found by a range join on rank buckets. The top ``n`` per
+    user is a row-number limit, which Spark applies per partition before the shuffle.
+
+    The neighbour rows, light pair counts and heavy-friend sets each feed several
+    branches, so they are written once under ``work_dir`` (default: a fresh folder
+    under the shared checkpoint folder) and read back, not recomputed per branch.
+    """
+    work = work_dir.rstrip("/") if work_dir else run_dir(adjacency.sparkSession, "friend_suggestions")
+    nb = write_table(neighbours(adjacency), f"{work}/neighbours")
+    if hub_degree is None:
+        hub_degree = max(1, math.isqrt(nb.count()))
+    degree = nb.groupBy(F.col("x").alias("w")).agg(F.count(F.lit(1)).alias("deg"))
+    mids = nb.select(F.col("x").alias("w"), F.col("y").alias("v")).join(degree, "w")
+    light = mids.where(F.col("deg") <= hub_degree).select("w", "v")
+    heavy = mids.where(F.col("deg") > hub_degree).select(F.col("w").alias("h"), "v")
+
+    # Shared light friends per ordered pair; each light friend adds at most deg^2 rows.
+    light_pairs = write_table(light.select("w", F.col("v").alias("u")).join(light, "w")
+                              .where(F.col("u") != F.col("v"))
+                              .groupBy("u", "v").agg(F.count(F.lit(1)).alias("light")),
+                              f"{work}/light_pairs")
+    sigs = write_table(heavy.groupBy("v").agg(F.array_sort(F.collect_list("h")).alias("S")),
+                       f"{work}/heavy_sets")
+    friend_rows = nb.select(F.col("x").alias("u"), F.col("y").alias("v"))
+
+    hu = sigs.select(F.col("v").alias("u"), F.col("S").alias("Hu"))
+    hv = sigs.select("v", F.col("S").alias("Hv"))
+    shared_heavy = F.coalesce(F.size(F.array_intersect("Hu", "Hv")), F.lit(0))
+    via_light = (light_pairs.join(friend_rows, ["u", "v"], "left_anti")
+                 .join(hu, "u", "left").join(hv, "v", "left")
+                 .select("u", "v", (F.col("light") + shared_heavy).alias("cnt")))
+
+    # Heavy-only candidates. k(u, S) may count a skipped member twice (a friend also
+    # reached through a light friend); a larger prefix only reads a few more rows.
+    skipped = (friend_rows.unionByName(light_pairs.select("u", "v"))
+               .unionByName(nb.select(F.col("x").alias("u"), F.col("x").alias("v")).distinct()))
+    skips = (skipped.join(sigs, "v").groupBy("u", "S").agg(F.count(F.lit(1)).alias("k")))
+    sig_keys = sigs.select("S").distinct()
+    sets_of_u = (hu.select("u", "Hu", F.explode("Hu").alias("h"))
+                 .join(sig_keys.select("S", F.explode("S").alias("h")), "h")
+                 .select("u", "Hu", "S").distinct()
+                 .join(skips, ["u", "S"], "left")
+                 .select("u", "S", F.size(F.array_intersect("Hu", "S")).alias("cnt"),
+                         (F.lit(n) + F.coalesce("k", F.lit(0))).alias("m")))
+    bucket = max(2 * n, 1)
+    wants = sets_of_u.withColumn("j", F.explode(F.sequence(F.lit(0), F.floor((F.col("m") - 1) / bucket))))
+    members = _ranked_members(sigs, block_ids).withColumn("j", F.floor(F.col("r") / bucket))
+    via_heavy = (wants.join(members, ["S", "j"]).where(F.col("r") < F.col("m"))
+                 .where(F.col("u") != F.col("v"))
+                 .join(friend_rows, ["u", "v"], "left_anti")
+                 .join(light_pairs.select("u", "v"), ["u", "v"], "left_anti")
+                 .select("u", "v", "cnt"))
+
+    order = Window.partitionBy("u").orderBy(F.desc("cnt"), F.asc("v"))
+    ranked = via_light.unionByName(via_heavy).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select(
+        F.col("u").alias("user_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("v").alias("candidate_id"), F.col("cnt").cast("long").alias("mutual_count"))

@@ -75,6 +75,11 @@ def export_mutual_friends_text(spark: SparkSession, data_dir: str, output: str |
     return spark.read.text(f"{out}/text").select(F.col("value").alias("line"))
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per user, up to ``n`` non-friends ranked by shared friends."""
+    return ops.friend_suggestions(_adjacency(spark, data_dir), n)
+
+
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.friend_edges(_adjacency(spark, data_dir))
 
@@ -217,3 +222,16 @@ SELECT user_id,
        coalesce(len(list_filter(friends, lambda x: x IS NOT NULL AND x <> user_id)) > 0, false) AS has_list
 FROM adjacency WHERE user_id NOT IN (SELECT user_id FROM profiles)
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""WITH {_LISTINGS},
+nb AS (SELECT lister AS x, listed AS y FROM listings UNION SELECT listed, lister FROM listings),
+cand AS (
+  SELECT p.y AS user_id, q.y AS candidate_id, count(*) AS mutual_count
+  FROM nb p JOIN nb q ON p.x = q.x AND p.y <> q.y
+  WHERE NOT EXISTS (SELECT 1 FROM nb e WHERE e.x = p.y AND e.y = q.y)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, candidate_id) AS rank
+  FROM cand)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM ranked WHERE rank <= 10
+"""

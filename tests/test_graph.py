@@ -27,6 +27,7 @@ CASES = [
     ("triangle_count", jobs.TRIANGLE_COUNT_SQL),
     ("degree_distribution", jobs.DEGREE_DISTRIBUTION_SQL),
     ("users_without_profiles", jobs.USERS_WITHOUT_PROFILES_SQL),
+    ("friend_suggestions", jobs.FRIEND_SUGGESTIONS_SQL),
 ]
 
 
@@ -92,3 +93,44 @@ def test_random_graph_properties(spark):
     row = ops.triangle_count(adj).collect()[0]
     assert (row.triangles, row.edges) == (triangles, len(edges))
     assert sum(counts.values()) == 3 * triangles
+
+
+def _brute_suggestions(lists: dict, n: int) -> list[tuple]:
+    nbr: dict[int, set] = {}
+    for u, friends in lists.items():
+        for f in friends or []:
+            if f is not None and f != u:
+                nbr.setdefault(u, set()).add(f)
+                nbr.setdefault(f, set()).add(u)
+    out = []
+    for u in nbr:
+        scores = {}
+        for w in nbr[u]:
+            for v in nbr[w]:
+                if v != u and v not in nbr[u]:
+                    scores[v] = scores.get(v, 0) + 1
+        best = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        out.extend((u, i + 1, v, c) for i, (v, c) in enumerate(best))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("hub_degree", [1, 3, 8, None])
+def test_friend_suggestions_match_brute_force(spark, hub_degree):
+    rng = random.Random(11)
+    users = list(range(1, 81))
+    lists = {}
+    for u in users:
+        # Users 1 and 2 are listed by most others; ids above 80 have no row.
+        friends = [f for f in users if f != u and rng.random() < 0.05]
+        if u > 2 and rng.random() < 0.6:
+            friends.append(1)
+        if u > 2 and rng.random() < 0.5:
+            friends.append(2)
+        if rng.random() < 0.2:
+            friends += [u, friends[0] if friends else u, None, 90 + u % 5]
+        lists[u] = friends
+    lists[7], lists[8] = None, []
+    adj = spark.createDataFrame(list(lists.items()), SCHEMAS["adjacency"])
+    for n in (1, 3, 10):
+        got = sorted(tuple(r) for r in ops.friend_suggestions(adj, n, hub_degree, block_ids=8).collect())
+        assert got == _brute_suggestions(lists, n), (hub_degree, n)
