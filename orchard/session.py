@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job expects: UTC timestamps and adaptive execution (runtime
-#: partition coalescing, skew-join splitting and broadcast conversion).
+#: Settings every job expects: UTC timestamps, adaptive execution (runtime
+#: partition coalescing, skew-join splitting and broadcast conversion), and a
+#: RocksDB state store so streaming deduplication state - one key per distinct
+#: post, kept for as long as re-deliveries may come - lives on disk, not the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
