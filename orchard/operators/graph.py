@@ -216,13 +216,21 @@ def pair_repeated_friend_counts(adjacency: DataFrame) -> DataFrame:
             .select(*PAIR, F.coalesce(count, F.lit(0)).cast("long").alias("repeated_count")))
 
 
+def _both_ways(df: DataFrame, a: str, b: str, first: str, second: str,
+               keep: Sequence[str] = ()) -> DataFrame:
+    """Each row twice, as ``(first=a, second=b)`` and ``(first=b, second=a)``, from a
+    single scan of ``df`` (an explode, not a union that would compute ``df`` twice)."""
+    ways = F.array(F.struct(F.col(a).alias(first), F.col(b).alias(second), *keep),
+                   F.struct(F.col(b).alias(first), F.col(a).alias(second), *keep))
+    return df.select(F.explode(ways).alias("_w")).select("_w.*")
+
+
 def closest_friend_per_user(adjacency: DataFrame) -> DataFrame:
     """For each user in a listed pair: the partner with the most mutual friends
     (ties to the smallest id). A partial aggregation, so no user's pairs are gathered."""
     counts = mutual_friend_counts(adjacency)
-    both = counts.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"), "mutual_count") \
-        .unionByName(counts.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"),
-                                   "mutual_count"))
+    # Both orientations of each pair from one pass over the counts.
+    both = _both_ways(counts, "user_a", "user_b", "user_id", "friend_id", ["mutual_count"])
     best = F.max(F.struct(F.col("mutual_count"), (-F.col("friend_id")).alias("neg")))
     return both.groupBy("user_id").agg(best.alias("b")).select(
         "user_id", (-F.col("b.neg")).alias("friend_id"), F.col("b.mutual_count").alias("mutual_count"))
@@ -255,9 +263,7 @@ def friend_edges(adjacency: DataFrame) -> DataFrame:
 
 def adjacency_from_edges(adjacency: DataFrame) -> DataFrame:
     """Symmetric lists rebuilt from all listings in either direction (ids without rows included)."""
-    lst = listings(adjacency)
-    both = lst.select(F.col("lister").alias("user_id"), F.col("listed").alias("friend_id")).unionByName(
-        lst.select(F.col("listed").alias("user_id"), F.col("lister").alias("friend_id")))
+    both = _both_ways(listings(adjacency), "lister", "listed", "user_id", "friend_id")
     return (both.groupBy("user_id")
             .agg(F.array_sort(F.collect_set("friend_id")).alias("friends")))
 
