@@ -310,10 +310,7 @@ def users_without_profiles(adjacency: DataFrame, profiles: DataFrame) -> DataFra
 
 def neighbours(adjacency: DataFrame) -> DataFrame:
     """Undirected neighbour rows ``x, y`` (both directions, each once) from all listings."""
-    lst = listings(adjacency)
-    return (lst.select(F.col("lister").alias("x"), F.col("listed").alias("y"))
-            .unionByName(lst.select(F.col("listed").alias("x"), F.col("lister").alias("y")))
-            .distinct())
+    return _both_ways(listings(adjacency), "lister", "listed", "x", "y").distinct()
 
 
 def _ranked_members(sigs: DataFrame, block_ids: int) -> DataFrame:
