@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,23 +34,28 @@ def build_session(master: str | None = None, app_name: str = "orchard", **conf:
     return builder.getOrCreate()
 
 
+#: Private folders of local sessions, by application id.
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder, shared by all executors, in which jobs store intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or an already-set checkpoint directory).
-    Only when neither is set - a local session, as in tests - a private folder is
-    created and installed as the checkpoint directory.
+    It is the session's ``spark.checkpoint.dir``, or else a checkpoint directory set on
+    the context. A local session without either gets a private temporary folder. On a
+    cluster such a folder would lie on one machine, so there the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="orchard-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
+        context = spark.sparkContext
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        if context.applicationId not in _LOCAL_DIRS:
+            _LOCAL_DIRS[context.applicationId] = tempfile.mkdtemp(prefix="orchard-")
+        base = _LOCAL_DIRS[context.applicationId]
     return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of ``job``."""
+    """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/orchard-runs/{job}/{uuid.uuid4().hex}"
