@@ -41,13 +41,14 @@ def without_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFr
     first) stays and all others go. Chunks of one line, and those without any visible
     character, always stay. ``docs`` has ``doc_id`` and ``text``; all columns are
     returned, only the text changes. A null text stays null, a document of which nothing
-    is left gets an empty one, and repeated rows of a document count as one document.
+    is left gets an empty one, and repeated rows of a document count as one document. A row
+    without a doc_id takes no part and stays whole.
     Candidates are found by hash first, so only texts of chunks that seem to be repeated
     are compared.
     """
     kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
                        F.xxhash64("text").alias("version"), F.col("text").alias("body"))
-    places = (kept.select("id", "version", F.posexplode(line_chunks(F.col("body"), lines_per_chunk))
+    places = (kept.where("id is not null").select("id", "version", F.posexplode(line_chunks(F.col("body"), lines_per_chunk))
                           .alias("number", "chunk"))
               .where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S"))
               .withColumn("hash", F.xxhash64("chunk")))

@@ -1,8 +1,9 @@
 """Removal of passages that documents share: runs of words, and byte strings.
 
-Both work in two steps. Short anchors lead to the texts that can share a passage at all;
-only there are the full windows hashed and compared. A removed passage is always a union
-of whole windows, so it is extended as far as the repeat goes.
+Both work in two steps. Runs of words are found by fixed blocks, byte strings by merged
+Burrows-Wheeler transforms. These anchors lead to the places that can belong to a passage
+at all; only there are the full windows hashed and compared. A removed passage is always a
+union of whole windows, so it is extended as far as the repeat goes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from orchard.llm.exchange import (
     Hasher, Judge, anchored, answered, bucket_count, in_earlier, marked_hashes, repeated, send)
 from orchard.llm.hashing import mixed, run_hashes, slices, split_words, text_buffer, xxh64
+from orchard.llm.transforms import repeated_runs
 from orchard.session import run_dir
 from orchard.sources.sinks import write_table
 
@@ -28,13 +30,14 @@ from orchard.sources.sinks import write_table
 class Passages:
     """What a kind of passage consists of: how to find anchors and windows, judge them, and cut.
 
-    ``cut`` gets a text, which of its anchors are shared and which of its windows are to go
+    ``shared`` gets the texts, a folder and the number of buckets, and marks anchors in
+    ``anchor_buckets`` buckets (None: as many as given). ``cut`` gets a text, which of its anchors are shared and which of its windows are to go
     (None: none), and returns the number of units, the covered ones, and the rest.
     """
 
     anchors: Hasher
-    anchor_judge: Judge
-    anchor_width: int
+    shared: Callable[[DataFrame, str, int], DataFrame]
+    anchor_buckets: int | None
     windows: Callable[[pa.Array, list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
     window_judge: Judge
     cut: Callable[[bytes, np.ndarray | None, np.ndarray | None], tuple[int, np.ndarray, bytes]]
@@ -64,6 +67,12 @@ def _word_anchors(texts: pa.Array, _: list, size: int) -> tuple[np.ndarray, np.n
     return owners, hashes & ~np.uint64(1) | block.astype(np.uint64)
 
 
+def _blocks_met(texts: DataFrame, folder: str, buckets: int, size: int) -> DataFrame:
+    """The runs of words that are a block in one text and stand anywhere in another."""
+    sent = send(texts.withColumn("marks", F.lit(None).cast(_MARKS)), partial(_word_anchors, size=size), 4, buckets)
+    return answered(sent, anchored, 4)
+
+
 def _word_windows(texts: pa.Array, shared: list[np.ndarray], size: int, window: int
                   ) -> tuple[np.ndarray, np.ndarray]:
     """The windows of each text that hold a shared run."""
@@ -138,13 +147,17 @@ def phrase_cuts(data: np.ndarray, offsets: np.ndarray, reach: int, seen: int = 8
     return places[np.flatnonzero(np.diff(places, prepend=-1))]
 
 
+#: Phrases in a run that leads to repeated strings.
+_RUN = 3
+
+
 def _phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, start and end of the phrases that lie within one text.
 
-    The cuts are so close that any ``length`` bytes hold a whole phrase that depends on
-    these bytes alone.
+    The cuts are so close that any ``length`` bytes hold a run of ``_RUN`` whole phrases
+    that depends on these bytes alone.
     """
-    cuts = phrase_cuts(data, offsets, (length - 8) // 4)
+    cuts = phrase_cuts(data, offsets, (length - 8) // (_RUN + 1))
     owners = np.searchsorted(offsets, cuts, "right") - 1
     inside = np.flatnonzero(owners[1:] == owners[:-1])
     return owners[inside], cuts[inside], cuts[inside + 1]
@@ -157,9 +170,10 @@ def _byte_anchors(texts: pa.Array, _: list, length: int) -> tuple[np.ndarray, np
 
 
 def _candidates(data: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
-    """The places of one text where ``length`` bytes begin that hold a shared phrase."""
+    """The places of one text where ``length`` bytes begin that hold a shared run of phrases."""
     _, starts, ends = _phrases(data, np.array([0, len(data)]), length)
-    low, high = np.maximum(ends[marks] - length, 0), np.minimum(starts[marks], len(data) - length)
+    runs = np.flatnonzero(marks)
+    low, high = np.maximum(ends[runs + _RUN - 1] - length, 0), np.minimum(starts[runs], len(data) - length)
     change = np.zeros(len(data) + 2, np.int64)
     real = low <= high
     np.add.at(change, low[real], 1)
@@ -193,9 +207,7 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
     buckets = bucket_count(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
                         F.col("text").cast("binary").alias("text"))
-    sent = send(texts.withColumn("marks", F.lit(None).cast(_MARKS)),
-                kind.anchors, kind.anchor_width, buckets)
-    anchors = answered(sent, kind.anchor_judge, kind.anchor_width)
+    anchors = kind.shared(texts.where("doc_id is not null"), folder, buckets)
     joined = texts.join(anchors, ["doc_id", "version"], "left")
 
     def result(row_id: pa.Array, text: bytes | None, shared: np.ndarray | None, gone: np.ndarray | None) -> dict:
@@ -227,7 +239,7 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
     open_texts = looked.where("done is null").drop("done")
 
     def shared_anchors(texts: pa.Array, marks: list) -> list[np.ndarray]:
-        return [marked_hashes(h, m, buckets) for h, m in zip(_each(texts, kind.anchors), marks)]
+        return [marked_hashes(h, m, kind.anchor_buckets or buckets) for h, m in zip(_each(texts, kind.anchors), marks)]
 
     def windows(texts: pa.Array, marks: list) -> tuple[np.ndarray, np.ndarray]:
         return kind.windows(texts, shared_anchors(texts, marks))
@@ -260,12 +272,13 @@ def without_repeated_words(docs: DataFrame, window: int = 13, digest: bool = Fal
     Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``units`` (words),
     ``removed`` (runs of removed words) and ``kept``: the other words joined by spaces, or
     with ``digest`` the SHA-256 of that, which spares storing the texts. A null text counts
-    as empty. Repeated rows of a document don't remove each other's words.
+    as empty. Repeated rows of a document don't remove each other's words. A row without a
+    doc_id takes no part and comes back whole.
     """
     size = (window + 1) // 2
     return _without(docs, Passages(
-        partial(_word_anchors, size=size), anchored, 4, partial(_word_windows, size=size, window=window),
-        in_earlier, partial(_cut_words, size=size, window=window)), digest)
+        partial(_word_anchors, size=size), partial(_blocks_met, size=size), None,
+        partial(_word_windows, size=size, window=window), in_earlier, partial(_cut_words, size=size, window=window)), digest)
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 400, digest: bool = False) -> DataFrame:
@@ -274,10 +287,12 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, digest: bool = Fa
     A byte goes if it lies in a string of ``length`` bytes (UTF-8, 40 at least) that also begins
     anywhere else, in the same document or another; overlaps count. Returns columns as
     ``without_repeated_words`` does, with bytes as units. Repeated rows of a document count
-    as occurrences.
+    as occurrences. Texts are parsed into phrases, and the Burrows-Wheeler transforms of all
+    shards are merged to find runs of phrases that repeat; there the bytes are compared.
     """
     if length < 40:
         raise ValueError("strings of fewer than 40 bytes have no anchor")
+    phrases = partial(_byte_anchors, length=length)
     return _without(docs, Passages(
-        partial(_byte_anchors, length=length), repeated, 8, partial(_all_byte_windows, length=length),
-        repeated, partial(_cut_bytes, length=length)), digest)
+        phrases, lambda texts, folder, _: repeated_runs(texts, phrases, _RUN, folder), 1,
+        partial(_all_byte_windows, length=length), repeated, partial(_cut_bytes, length=length)), digest)
