@@ -26,11 +26,13 @@ from orchard.sources.sinks import write_table
 #: Bytes of text in a shard; a longer text is a shard of its own.
 SHARD_BYTES = 1 << 24
 
+#: Bytes that tell blocks apart within a bucket. Mistaken ones only give more places to look at.
+_WIDTH = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def transform(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of several strings of symbols, and the place of each suffix.
+def transform(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The transform of several strings of symbols.
 
     ``counts`` has the length of each string. Every string ends with a sign of its own, which
     sorts before all symbols and is written as 0. Suffixes are sorted by doubling the
@@ -40,7 +42,7 @@ def transform(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     size = len(symbols) + len(counts)
     inner = np.ones(size, bool)
     inner[signs] = False
-    text = np.zeros(size, np.uint64)
+    text = np.zeros(size, symbols.dtype)
     text[inner] = symbols
     rank = np.empty(size, np.int64)
     rank[signs] = np.arange(len(signs))
@@ -54,10 +56,29 @@ def transform(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
         fresh = np.diff(keys[order], prepend=-1) > 0
         rank[order] = np.cumsum(fresh) - 1
         if fresh.all() or step >= size:
-            return text[order - 1], order
+            return text[order - 1]
         step *= 2
 
 
+def extended(bwt: np.ndarray) -> np.ndarray:
+    """For each suffix, where the one stands that is longer by the symbol before it."""
+    out = np.empty(len(bwt), np.int64)
+    out[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
+    return out
+
+
+def in_text_order(bwt: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Values of suffixes, put in the order of the strings, which are read back from their ends."""
+    before = extended(bwt)
+    rows, at = np.arange(len(counts)), np.cumsum(counts)
+    out = np.empty(counts.sum(), values.dtype)
+    while len(rows):
+        inner = bwt[rows] != 0
+        rows, at = before[rows[inner]], at[inner] - 1
+        out[at] = values[rows]
+    return out
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
@@ -67,10 +88,8 @@ def blocks(bwt: np.ndarray, answers: list[list[dict]], buckets: int) -> tuple[np
 
     Keys are equal in all shards. An answer says which blocks of a round had several suffixes.
     """
-    order = np.argsort(bwt, kind="stable")
-    first = bwt[order]
-    before = np.empty(len(bwt), np.int64)  # where the suffix stands that is longer by one
-    before[order] = np.arange(len(bwt))
+    before = extended(bwt)
+    first = np.sort(bwt).astype(np.uint64)
     starts = np.flatnonzero(np.diff(first, prepend=np.uint64(0)))
     sizes = np.diff(np.append(starts, len(bwt)))
     keys = mixed(first[starts])
@@ -82,7 +101,7 @@ def blocks(bwt: np.ndarray, answers: list[list[dict]], buckets: int) -> tuple[np
         rows, owners = rows[inner], owners[inner]
         places = before[rows]
         order = np.argsort(places)
-        places, owners, symbols = places[order], owners[order], bwt[rows][order]
+        places, owners, symbols = places[order], owners[order], bwt[rows][order].astype(np.uint64)
         heads = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(symbols, prepend=np.uint64(0)) != 0))
         starts, sizes = places[heads], np.diff(np.append(heads, len(places)))
         with np.errstate(over="ignore"):
@@ -107,12 +126,12 @@ def _shards(batches: Iterator[pa.RecordBatch], phrases: Hasher) -> Iterator[pa.R
             owners, hashes = phrases(part.column(2), [])
             if len(hashes):
                 counts = np.bincount(owners, minlength=part.num_rows)
-                bwt, places = transform(np.maximum(hashes, np.uint64(1)), counts)
+                bwt = transform(np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype("<u4"), counts)
                 one = lambda values: pa.array([values], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([randbits(63)]), pa.array([bwt.tobytes()]), pa.array([places.astype("<i4").tobytes()]),
+                    [pa.array([randbits(63)]), pa.array([bwt.tobytes()]),
                      *map(one, (part.column(0).to_numpy(), part.column(1).to_numpy(), counts))],
-                    ["shard", "bwt", "places", "ids", "versions", "counts"])
+                    ["shard", "bwt", "ids", "versions", "counts"])
 
 
 def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -> DataFrame:
@@ -125,8 +144,8 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
     """
     buckets = bucket_count(texts)
     shards = write_table(texts.mapInArrow(
-        partial(_shards, phrases=phrases), "shard long, bwt binary, places binary, ids array<long>, "
-        "versions array<long>, counts array<long>"), f"{folder}/shards")
+        partial(_shards, phrases=phrases), "shard long, bwt binary, ids array<long>, versions array<long>, "
+        "counts array<long>"), f"{folder}/shards")
     marks = "array<struct<bucket: int, bits: binary>>"
     known = shards.select("*", F.array().cast(f"array<struct<marks: {marks}>>").alias("answers"))
 
@@ -136,11 +155,11 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
                 keys, _, sizes = _row_blocks(row, buckets)
                 if len(keys):
                     yield sent_lists(np.array([row["shard"]]), np.zeros(1, np.int64), np.zeros(len(keys), np.int64),
-                                     _flagged(keys, sizes), buckets, 8)
+                                     _flagged(keys, sizes), buckets, _WIDTH)
 
     for turn in range(length):
         sent = known.select("shard", "bwt", "answers").mapInArrow(send, SENT)
-        found = write_table(answered(sent, _several, 8), f"{folder}/round-{turn}")
+        found = write_table(answered(sent, _several, _WIDTH), f"{folder}/round-{turn}")
         known = (known.join(found.select(F.col("doc_id").alias("shard"), "marks"), "shard")
                  .withColumn("answers", F.concat("answers", F.array(F.struct("marks")))).drop("marks"))
 
@@ -149,11 +168,10 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
             for row in batch.to_pylist():
                 keys, starts, sizes = _row_blocks(row | {"answers": row["answers"][:-1]}, buckets)
                 kept = marked_hashes(_flagged(keys, sizes), row["answers"][-1]["marks"], buckets)
-                places = np.frombuffer(row["places"], "<i4")
-                hit = np.zeros(len(places), bool)
-                hit[places[_ranges(starts[kept], sizes[kept])]] = True
-                ends = np.cumsum(np.array(row["counts"]) + 1) - 1
-                bits = [hit[end - n:end] for end, n in zip(ends, row["counts"])]
+                bwt, counts = np.frombuffer(row["bwt"], "<u4"), np.array(row["counts"])
+                hit = np.zeros(len(bwt), bool)
+                hit[_ranges(starts[kept], sizes[kept])] = True
+                bits = np.split(in_text_order(bwt, hit, counts), np.cumsum(counts)[:-1])
                 yield pa.RecordBatch.from_pylist(
                     [{"doc_id": i, "version": v, "marks": [{"bucket": 0, "bits": np.packbits(b).tobytes()}]}
                      for i, v, b in zip(row["ids"], row["versions"], bits) if b.any()], schema)
@@ -164,4 +182,4 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
 
 
 def _row_blocks(row: dict, buckets: int) -> tuple[np.ndarray, ...]:
-    return blocks(np.frombuffer(row["bwt"], np.uint64), [a["marks"] for a in row["answers"]], buckets)
+    return blocks(np.frombuffer(row["bwt"], "<u4"), [a["marks"] for a in row["answers"]], buckets)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from orchard.llm import lines, repeats
-from orchard.llm.transforms import transform
+from orchard.llm.transforms import in_text_order, transform
 
 SCHEMA = "doc_id long, text string, ids string, marks int, version string"
 
@@ -100,11 +100,13 @@ def test_transform_sorts_suffixes():
     draw = np.random.default_rng(3)
     strings = [draw.integers(1, 4, n).tolist() for n in (0, 5, 40, 1, 40)] + [[2] * 30]
     symbols = np.array(sum(strings, []), np.uint64)
-    bwt, places = transform(symbols, np.array([len(s) for s in strings]))
+    counts = np.array([len(s) for s in strings])
+    bwt = transform(symbols, counts)
     text = [x for i, s in enumerate(strings) for x in [(1, c) for c in s] + [(0, i)]]
     expected = sorted(range(len(text)), key=lambda i: text[i:])
-    assert places.tolist() == expected
     assert bwt.tolist() == [text[i - 1][1] if text[i - 1][0] else 0 for i in expected]
+    heads = np.array([text[i][1] for i in expected])
+    assert in_text_order(bwt, heads, counts).tolist() == symbols.tolist()
 
 
 def test_line_chunks_join_to_the_text(spark):
