@@ -31,7 +31,8 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    copies = groups.groupBy("doc_id").agg(F.max("component_id").alias("first")).where("first < doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

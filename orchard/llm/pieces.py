@@ -209,14 +209,14 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     """``doc_id`` and ``ids``, the ids that the model gives for each whole text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null text has null
-    ids and an empty one has none. Texts of more than ``chunk`` characters are encoded by
+    ids and an empty one has none. Repeated rows give repeated results. Texts of more than ``chunk`` characters are encoded by
     many tasks, with the same result. The model is a merging (BPE) one without text
     normalisation, whose pieces have spaces at their start only.
     """
     if chunk < 64:
         raise ValueError("a chunk must have at least 64 characters")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    giant = F.coalesce(F.char_length("text") > chunk, F.lit(False))
+    giant = F.coalesce((F.char_length("text") > chunk) & F.col("doc_id").isNotNull(), F.lit(False))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)

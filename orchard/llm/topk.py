@@ -80,12 +80,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
     Both tables have ``id`` (long) and ``vector`` (array of long); a shorter vector counts
     as filled up with zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, ties to the smaller id; a query with fewer than k partners gets all of them
-    and one without partners gets no row. ``block_rows`` bounds what is sent to the tasks
-    at once; the vectors are read once per block and are never shuffled.
+    and one without partners gets no row. Several queries with one id count as one, that
+    with the lowest vector. ``block_rows`` bounds what is sent to the tasks at once; the vectors are read once per block and are never shuffled.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "top-k")
-    queries = write_table(queries.select("id", "vector"), f"{folder}/queries")
+    queries = write_table(queries.groupBy("id").agg(F.min("vector").alias("vector")), f"{folder}/queries")
     blocks = -(-queries.count() // block_rows)
     lists = []
     for i in range(blocks):

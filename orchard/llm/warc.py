@@ -31,18 +31,23 @@ _END = b"\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def page_urn(page_id: int | None) -> str:
+    """The name of a page's record; that of a page without an id ends with the colon."""
+    return f"urn:page:{'' if page_id is None else page_id}"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
            date: str = "1970-01-01T00:00:00Z") -> bytes:
     """One WARC record. A revisit has the headers of the page's answer, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     block = http.encode() + _END + (payload if refers_to is None else b"")
-    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else f"urn:page:{page_id}"
+    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else page_urn(page_id)
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
+            f"WARC-Record-ID: <{page_urn(page_id)}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {_REVISIT}"]
+        head += [f"WARC-Refers-To: <{page_urn(refers_to)}>", f"WARC-Profile: {_REVISIT}"]
     return "\r\n".join(head).encode() + _END + block + _END
 
 
@@ -123,7 +128,8 @@ def read_record(archive: pa.NativeFile, offset: int, length: int) -> dict:
     kind = fields["WARC-Type"]
     if kind == "response" and sha256(payload).hexdigest() != digest:
         raise ValueError(f"{fields['WARC-Record-ID']}: the payload doesn't match its digest")
-    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    number = lambda name: fields.get(name, "")[len("<urn:page:"):-1]
+    page = lambda name: int(number(name)) if number(name) else None
     return {"page_id": page("WARC-Record-ID"), "payload_bytes": int(headers(http)["Content-Length"]),
             "payload_digest": digest, "record_type": kind, "refers_to": page("WARC-Refers-To"),
             "url": fields["WARC-Target-URI"], "payload": payload if kind == "response" else None}
@@ -228,7 +234,8 @@ def archived(pages: DataFrame) -> DataFrame:
     """Archive pages in shared storage, normalise the archives and read them back.
 
     Returns one row per page, as ``read_archives`` does without payloads. An empty table
-    gives an empty result; repeated rows give repeated records.
+    gives an empty result; repeated rows give repeated records, and a page without an id one
+    without an id.
     """
     folder = run_dir(pages.sparkSession, "warc")
     whole = write_archives(pages, f"{folder}/whole")
