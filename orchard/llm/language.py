@@ -189,7 +189,9 @@ def fit(labelled: DataFrame, sample: int = 4000, window: int = 192) -> Network |
     if no row is left.
     """
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(1)))
-    rows = (labelled.where("doc_id is not null and lang is not null and text is not null")
+    labelled = labelled.where("doc_id is not null and lang is not null")
+    share = 2 * sample / max(1, labelled.count())  # else every task would send a whole sample
+    rows = (labelled.where(F.xxhash64("doc_id") < int(min(share, 1) * (2**64 - 2) - 2**63)).where("text is not null")
             .select(F.xxhash64("doc_id").alias("place"), "doc_id", "lang",
                     F.substring("text", place.cast("int") + 1, F.lit(window)).cast("binary").alias("text"))
             .orderBy("place", "doc_id", "lang", "text").limit(sample).collect())
