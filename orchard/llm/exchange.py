@@ -11,17 +11,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orchard.llm.hashing import slices
+from orchard.llm.hashing import mixed, slices
 
 #: Judges the values of a bucket: gets the values, in ascending order, where each new one
 #: begins, and the doc_id of each entry; returns a boolean for each entry.
 Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 SENT = "bucket int, ids array<long>, versions array<long>, counts array<int>, hashes binary"
-ANSWERS = "doc_id long, version long, bucket int, bits binary"
+ANSWERS = "receiver int, bucket int, ids array<long>, versions array<long>, counts array<int>, bits binary"
+
+#: A document's answer: the buckets that have marks for it, and a bit for each of its hashes there.
+MARKS = "struct<buckets: array<int>, bits: binary>"
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -57,15 +60,20 @@ def sent_lists(ids: np.ndarray, versions: np.ndarray, owners: np.ndarray, hashes
                                       ["bucket", "ids", "versions", "counts", "hashes"])
 
 
-def answered(sent: DataFrame, judge: Judge, width: int) -> DataFrame:
-    """One row per document with ``marks``: by bucket, a bit for each of its hashes.
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
 
-    Documents for which no bit is set get no row.
+def answered(sent: DataFrame, judge: Judge, width: int, receivers: int) -> DataFrame:
+    """One row per document with its ``marks``. Documents for which no bit is set get no row.
+
+    A bucket sends its answers in one row for each of ``receivers`` groups of documents.
     """
+    column = lambda table, name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
 
     def answer(table: pa.Table) -> pa.Table:
-        column = lambda name: np.concatenate([c.flatten().to_numpy() for c in table[name].chunks])
-        ids, versions, counts = column("ids"), column("versions"), column("counts")
+        ids, versions, counts = (column(table, name) for name in ("ids", "versions", "counts"))
         data = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, width)
         values = np.zeros((len(data), 8 if width > 4 else 4), np.uint8)
         values[:, :width] = data
@@ -77,25 +85,51 @@ def answered(sent: DataFrame, judge: Judge, width: int) -> DataFrame:
         marked[order] = judge(values, heads, np.repeat(ids, counts)[order])
         starts = np.cumsum(counts) - counts
         found = np.flatnonzero(np.logical_or.reduceat(marked, starts))
-        bits = [np.packbits(marked[a:a + n]).tobytes() for a, n in zip(starts[found], counts[found])]
-        bucket = np.full(len(found), table["bucket"][0].as_py(), np.int32)
-        return pa.table({"doc_id": ids[found], "version": versions[found], "bucket": bucket,
-                         "bits": pa.array(bits, pa.binary())})
+        receiver = (mixed(ids[found].view(np.uint64)) % np.uint64(receivers)).astype(np.int32)
+        order = np.argsort(receiver, kind="stable")
+        found, receiver = found[order], receiver[order]
+        heads = np.flatnonzero(np.diff(receiver, prepend=-1))
+        cut = lambda values: [part.tolist() for part in np.split(values[found], heads[1:])]
+        bits = np.split(marked[ranges(starts[found], counts[found])], np.cumsum(counts[found])[heads[1:] - 1])
+        return pa.table({
+            "receiver": receiver[heads], "bucket": np.full(len(heads), table["bucket"][0].as_py(), np.int32),
+            "ids": pa.array(cut(ids) if len(heads) else [], pa.list_(pa.int64())),
+            "versions": pa.array(cut(versions) if len(heads) else [], pa.list_(pa.int64())),
+            "counts": pa.array(cut(counts) if len(heads) else [], pa.list_(pa.int32())),
+            "bits": pa.array([np.packbits(b).tobytes() for b in bits] if len(heads) else [], pa.binary())})
+
+    def receive(table: pa.Table) -> pa.Table:
+        ids, versions, counts = (column(table, name) for name in ("ids", "versions", "counts"))
+        lengths = [pa.compute.list_value_length(table["ids"]).to_numpy(), [sum(c) for c in table["counts"].to_pylist()]]
+        bucket = np.repeat(table["bucket"].to_numpy(), lengths[0])
+        marked = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n)
+                                 for b, n in zip(table["bits"].to_pylist(), lengths[1])])
+        starts = np.cumsum(counts) - counts
+        order = np.lexsort((bucket, versions, ids))
+        new = lambda *keys: np.any([np.diff(k[order], prepend=k[order[0]] - 1) != 0 for k in keys], axis=0)
+        order = order[new(ids, versions, bucket)]  # repeated rows of a document got equal answers
+        heads = np.flatnonzero(new(ids, versions))
+        marked = marked[ranges(starts[order], counts[order])]
+        cuts = np.cumsum(counts[order])[heads[1:] - 1]
+        marks = [{"buckets": own, "bits": np.packbits(b).tobytes()}
+                 for own, b in zip(np.split(bucket[order], heads[1:]), np.split(marked, cuts))]
+        return pa.table({"doc_id": ids[order][heads], "version": versions[order][heads], "marks": pa.array(
+            marks, pa.struct([("buckets", pa.list_(pa.int32())), ("bits", pa.binary())]))})
 
     answers = sent.groupBy("bucket").applyInArrow(answer, ANSWERS)
-    return answers.groupBy("doc_id", "version").agg(F.collect_set(F.struct("bucket", "bits")).alias("marks"))
+    return answers.groupBy("receiver").applyInArrow(receive, f"doc_id long, version long, marks {MARKS}")
 
 
-def marked_hashes(hashes: np.ndarray, marks: list[dict] | None, buckets: int) -> np.ndarray:
+def marked_hashes(hashes: np.ndarray, marks: dict | None, buckets: int) -> np.ndarray:
     """A document's answer, in the order of its hashes."""
     out = np.zeros(len(hashes), bool)
     if marks:
         bucket = dealt(hashes, buckets)
-        order = np.argsort(bucket, kind="stable")
-        first = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for mark in marks:
-            own = order[first[mark["bucket"]]:first[mark["bucket"] + 1]]
-            out[own] = np.unpackbits(np.frombuffer(mark["bits"], np.uint8), count=len(own))
+        known = np.zeros(buckets, bool)
+        known[marks["buckets"]] = True
+        own = np.flatnonzero(known[bucket])
+        own = own[np.argsort(bucket[own], kind="stable")]
+        out[own] = np.unpackbits(np.frombuffer(marks["bits"], np.uint8), count=len(own))
     return out
 
 

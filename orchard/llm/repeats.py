@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.exchange import (
-    Hasher, Judge, anchored, answered, bucket_count, in_earlier, marked_hashes, repeated, send)
+    MARKS, Hasher, Judge, anchored, answered, bucket_count, in_earlier, marked_hashes, repeated, send)
 from orchard.llm.hashing import mixed, run_hashes, slices, split_words, text_buffer, xxh64
 from orchard.llm.transforms import repeated_runs
 from orchard.session import run_dir
@@ -69,8 +69,8 @@ def _word_anchors(texts: pa.Array, _: list, size: int) -> tuple[np.ndarray, np.n
 
 def _blocks_met(texts: DataFrame, folder: str, buckets: int, size: int) -> DataFrame:
     """The runs of words that are a block in one text and stand anywhere in another."""
-    sent = send(texts.withColumn("marks", F.lit(None).cast(_MARKS)), partial(_word_anchors, size=size), 4, buckets)
-    return answered(sent, anchored, 4)
+    sent = send(texts.withColumn("marks", F.lit(None).cast(MARKS)), partial(_word_anchors, size=size), 4, buckets)
+    return answered(sent, anchored, 4, buckets)
 
 
 def _word_windows(texts: pa.Array, shared: list[np.ndarray], size: int, window: int
@@ -197,7 +197,6 @@ def _cut_bytes(text: bytes, shared: np.ndarray | None, gone: np.ndarray | None,
     return len(data), hit, data[~hit].tobytes()
 
 
-_MARKS = "array<struct<bucket: int, bits: binary>>"
 _RESULT = "doc_id: long, units: long, removed: array<struct<start: long, length: long>>, kept: binary"
 
 
@@ -233,7 +232,7 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
                     ["doc_id", "version", "text", "marks", "done"])
 
     looked = write_table(joined.select("doc_id", "version", "text", "marks").mapInArrow(
-        settle, f"doc_id: long, version: long, text: binary, marks: {_MARKS}, done: struct<{_RESULT}>"),
+        settle, f"doc_id: long, version: long, text: binary, marks: {MARKS}, done: struct<{_RESULT}>"),
         f"{folder}/looked")
     finished = looked.where("done is not null").select("done.*")
     open_texts = looked.where("done is null").drop("done")
@@ -244,18 +243,18 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
     def windows(texts: pa.Array, marks: list) -> tuple[np.ndarray, np.ndarray]:
         return kind.windows(texts, shared_anchors(texts, marks))
 
-    found = answered(send(open_texts, windows, 8, buckets), kind.window_judge, 8)
+    found = answered(send(open_texts, windows, 8, buckets), kind.window_judge, 8, buckets)
     judged = open_texts.join(found.withColumnRenamed("marks", "gone"), ["doc_id", "version"], "left")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1)
-                text = row.column(1)
-                shared = shared_anchors(text, row.column(2).to_pylist())
-                marks = row.column(3)[0].as_py()
-                gone = marks and marked_hashes(kind.windows(text, shared)[1], marks, buckets)
-                yield pa.RecordBatch.from_pylist([result(row.column(0)[0], text[0].as_py(), shared[0], gone)], schema)
+            for part in slices(batch, 1):
+                shared = shared_anchors(part.column(1), part.column(2).to_pylist())
+                owners, hashes = kind.windows(part.column(1), shared)
+                own = np.split(hashes, np.searchsorted(owners, np.arange(1, part.num_rows)))
+                yield pa.RecordBatch.from_pylist(
+                    [result(i, text.as_py(), near, marks and marked_hashes(h, marks, buckets)) for i, text, near, h, marks
+                     in zip(part.column(0), part.column(1), shared, own, part.column(3).to_pylist())], schema)
 
     return finished.unionByName(judged.select("doc_id", "text", "marks", "gone").mapInArrow(finish, _RESULT))
 

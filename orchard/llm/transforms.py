@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.exchange import Hasher, answered, bucket_count, marked_hashes, sent_lists, SENT
+from orchard.llm.exchange import (
+    MARKS, SENT, Hasher, answered, bucket_count, marked_hashes, ranges, sent_lists)
 from orchard.llm.hashing import mixed, slices
 from orchard.sources.sinks import write_table
 
@@ -79,11 +80,7 @@ def in_text_order(bwt: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np
     return out
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
-def blocks(bwt: np.ndarray, answers: list[list[dict]], buckets: int) -> tuple[np.ndarray, ...]:
+def blocks(bwt: np.ndarray, answers: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
     """Key, start and size of a shard's part of each block, after as many rounds as ``answers`` has.
 
     Keys are equal in all shards. An answer says which blocks of a round had several suffixes.
@@ -96,7 +93,7 @@ def blocks(bwt: np.ndarray, answers: list[list[dict]], buckets: int) -> tuple[np
     for answer in answers:
         kept = marked_hashes(_flagged(keys, sizes), answer, buckets)
         keys, starts, sizes = keys[kept], starts[kept], sizes[kept]
-        rows, owners = _ranges(starts, sizes), np.repeat(np.arange(len(sizes)), sizes)
+        rows, owners = ranges(starts, sizes), np.repeat(np.arange(len(sizes)), sizes)
         inner = bwt[rows] != 0
         rows, owners = rows[inner], owners[inner]
         places = before[rows]
@@ -146,8 +143,7 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
     shards = write_table(texts.mapInArrow(
         partial(_shards, phrases=phrases), "shard long, bwt binary, ids array<long>, versions array<long>, "
         "counts array<long>"), f"{folder}/shards")
-    marks = "array<struct<bucket: int, bits: binary>>"
-    known = shards.select("*", F.array().cast(f"array<struct<marks: {marks}>>").alias("answers"))
+    known = shards.select("*", F.array().cast(f"array<{MARKS}>").alias("answers"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,27 +155,27 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
 
     for turn in range(length):
         sent = known.select("shard", "bwt", "answers").mapInArrow(send, SENT)
-        found = write_table(answered(sent, _several, _WIDTH), f"{folder}/round-{turn}")
+        found = write_table(answered(sent, _several, _WIDTH, buckets), f"{folder}/round-{turn}")
         known = (known.join(found.select(F.col("doc_id").alias("shard"), "marks"), "shard")
-                 .withColumn("answers", F.concat("answers", F.array(F.struct("marks")))).drop("marks"))
+                 .withColumn("answers", F.concat("answers", F.array("marks"))).drop("marks"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, starts, sizes = _row_blocks(row | {"answers": row["answers"][:-1]}, buckets)
-                kept = marked_hashes(_flagged(keys, sizes), row["answers"][-1]["marks"], buckets)
+                kept = marked_hashes(_flagged(keys, sizes), row["answers"][-1], buckets)
                 bwt, counts = np.frombuffer(row["bwt"], "<u4"), np.array(row["counts"])
                 hit = np.zeros(len(bwt), bool)
-                hit[_ranges(starts[kept], sizes[kept])] = True
+                hit[ranges(starts[kept], sizes[kept])] = True
                 bits = np.split(in_text_order(bwt, hit, counts), np.cumsum(counts)[:-1])
                 yield pa.RecordBatch.from_pylist(
-                    [{"doc_id": i, "version": v, "marks": [{"bucket": 0, "bits": np.packbits(b).tobytes()}]}
+                    [{"doc_id": i, "version": v, "marks": {"buckets": [0], "bits": np.packbits(b).tobytes()}}
                      for i, v, b in zip(row["ids"], row["versions"], bits) if b.any()], schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("marks", pa.list_(
-        pa.struct([("bucket", pa.int32()), ("bits", pa.binary())])))])
-    return known.mapInArrow(mark, f"doc_id long, version long, marks {marks}").dropDuplicates(["doc_id", "version"])
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("marks", pa.struct(
+        [("buckets", pa.list_(pa.int32())), ("bits", pa.binary())]))])
+    return known.mapInArrow(mark, f"doc_id long, version long, marks {MARKS}").dropDuplicates(["doc_id", "version"])
 
 
 def _row_blocks(row: dict, buckets: int) -> tuple[np.ndarray, ...]:
-    return blocks(np.frombuffer(row["bwt"], "<u4"), [a["marks"] for a in row["answers"]], buckets)
+    return blocks(np.frombuffer(row["bwt"], "<u4"), row["answers"], buckets)
