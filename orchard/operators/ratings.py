@@ -32,8 +32,8 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame,
     row and no group of copies is gathered in one place.
     """
     copies = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    known = movies.select(F.col("item_id").cast("int").alias("item_id"), F.lit(True).alias("_known"))
-    checked = copies.join(known, "item_id", "left")
+    known = movies.select(F.col("item_id").cast("long").alias("_item"), F.lit(True).alias("_known"))
+    checked = copies.join(known, F.col("item_id").cast("long") == F.col("_item"), "left")
     expanded = checked.select(*RATING_COLUMNS, "_known",
                               F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
     reason = (F.when(~F.col("rating").isin(VALID_RATINGS), F.lit("bad_rating"))

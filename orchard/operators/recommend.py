@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 from orchard.operators.ratings import split_ratings
 
 
+def _mirrored(rows: DataFrame) -> DataFrame:
+    """Rows with both ids bit-inverted.
+
+    The model cuts equal scores towards the larger id; on inverted ids that is the smaller one.
+    """
+    return rows.withColumns({c: F.bitwise_not(c) for c in ("user_id", "item_id") if c in rows.columns})
+
+
 def fit_recommender(train: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
                     seed: int = 42) -> ALSModel:
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id",
               itemCol="item_id", ratingCol="rating", coldStartStrategy="drop",
               implicitPrefs=False, nonnegative=False)
-    return als.fit(train)
+    return als.fit(_mirrored(train))
 
 
 def split_and_fit(ratings: DataFrame, seed: int = 42, **params) -> tuple[DataFrame, ALSModel]:
@@ -32,7 +40,7 @@ def split_and_fit(ratings: DataFrame, seed: int = 42, **params) -> tuple[DataFra
 
 def predict_ratings(model: ALSModel, test: DataFrame) -> DataFrame:
     """Scores test rows; rows whose user or item was not trained on are dropped."""
-    return model.transform(test).select("user_id", "item_id", "rating", "prediction")
+    return _mirrored(model.transform(_mirrored(test))).select("user_id", "item_id", "rating", "prediction")
 
 
 def evaluate_recommender(ratings: DataFrame, seed: int = 42, **params) -> DataFrame:
@@ -51,8 +59,8 @@ def evaluate_recommender(ratings: DataFrame, seed: int = 42, **params) -> DataFr
 
 
 def _ranked(recs: DataFrame, key: str, other: str, n: int) -> DataFrame:
-    exploded = recs.select(key, F.explode("recommendations").alias("r")).select(
-        key, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score"))
+    exploded = _mirrored(recs.select(key, F.explode("recommendations").alias("r")).select(
+        key, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score")))
     order = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
     return (exploded.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= n).select(key, "rank", other, "score"))

@@ -95,3 +95,21 @@ def test_cluster_items_lists_smallest_ids(spark, sf001):
     for c, ids in by_cluster.items():
         members = sorted(r.item_id for r in assigned if r.cluster == c)
         assert ids == members[:5]
+
+
+def test_tied_recommendations_go_to_the_smaller_id(spark):
+    rows = [(user, item, 4.0) for user in range(40, 70) for item in range(10, 40)]
+    train = spark.createDataFrame(rows, "user_id int, item_id int, rating float")
+    model = recommend.fit_recommender(train)
+    items = recommend.recommend_items(model, 10).where("user_id = 41").orderBy("rank").collect()
+    assert [r["item_id"] for r in items] == list(range(10, 20))
+    users = recommend.recommend_users(model, 10).where("item_id = 12").orderBy("rank").collect()
+    assert [r["user_id"] for r in users] == list(range(40, 50))
+
+
+def test_catalogue_ids_beyond_the_int_range(spark):
+    ratings = spark.createDataFrame([(1, 5, 4.0, 9), (1, 6, 4.0, 9)], "user_id int, item_id int, rating float, ts long")
+    movies = spark.createDataFrame([(5, "a", "x"), (2**40, "b", "y")], "item_id long, title string, genres string")
+    accepted, rejected = ops.validate_ratings(ratings, movies)
+    assert [r["item_id"] for r in accepted.collect()] == [5]
+    assert [(r["item_id"], r["reason"]) for r in rejected.collect()] == [(6, "unknown_item")]
