@@ -134,9 +134,12 @@ def gradients(net: Network, text: np.ndarray, labels: np.ndarray) -> tuple[float
     return loss, [inputs, states, outputs, bias]
 
 
-def train(texts: list[bytes], labels: list[str], size: int = 6, passes: int = 5, batch: int = 256,
+def train(texts: list[bytes], labels: list[str], size: int = 6, updates: int = 240, batch: int = 256,
           steps: int = 64, rate: float = 0.02, seed: int = 7) -> Network:
-    """Fit a network to labelled texts, of which windows of ``steps`` bytes are taken (Adam)."""
+    """Fit a network to labelled texts, of which windows of ``steps`` bytes are taken (Adam).
+
+    Few texts are read more often, so that the number of ``updates`` is the same.
+    """
     languages = sorted(set(labels))
     net = new_network(languages, size, seed)
     data = np.concatenate([np.frombuffer(t.ljust(steps)[:len(t) // steps * steps or steps], np.uint8)
@@ -145,15 +148,15 @@ def train(texts: list[bytes], labels: list[str], size: int = 6, passes: int = 5,
     target = np.repeat([languages.index(x) for x in labels], counts)
     draw = np.random.default_rng(seed)
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in net.weights()]
-    turn, last = 0, passes * -(-len(data) // batch)
-    for _ in range(passes):
+    turn = 0
+    while turn < updates:
         order = draw.permutation(len(data))
-        for at in range(0, len(data), batch):
+        for at in range(0, min(len(data), batch * (updates - turn)), batch):
             rows = order[at:at + batch]
             turn += 1
             _, found = gradients(net, data[rows].T.astype(np.intp), target[rows])
             norm = max(1.0, float(np.sqrt(sum((g**2).sum() for g in found))))
-            pace = rate * (1 - turn / (last + 1))
+            pace = rate * (1 - turn / (updates + 1))
             for weight, gradient, (mean, square) in zip(net.weights(), found, moments):
                 mean += 0.1 * (gradient / norm - mean)
                 square += 0.01 * ((gradient / norm)**2 - square)
