@@ -133,10 +133,10 @@ def marked_hashes(hashes: np.ndarray, marks: dict | None, buckets: int) -> np.nd
     return out
 
 
-def repeated(values: np.ndarray, heads: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Values that occur more than once, in one document or in several."""
+def several(values: np.ndarray, heads: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Values that occur more than once, or of which a sender knows that (their lowest bit is set)."""
     times = np.diff(np.append(heads, len(values)))
-    return np.repeat(times > 1, times)
+    return np.repeat((times > 1) | (np.bitwise_or.reduceat(values, heads) & 1 == 1), times)
 
 
 def in_earlier(values: np.ndarray, heads: np.ndarray, ids: np.ndarray) -> np.ndarray:

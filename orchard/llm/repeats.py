@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.exchange import (
-    MARKS, Hasher, Judge, anchored, answered, bucket_count, in_earlier, marked_hashes, repeated, send)
+    MARKS, Hasher, Judge, anchored, answered, bucket_count, in_earlier, marked_hashes, send, several)
 from orchard.llm.hashing import mixed, run_hashes, slices, split_words, text_buffer, xxh64
 from orchard.llm.transforms import repeated_runs
 from orchard.session import run_dir
@@ -31,16 +31,19 @@ class Passages:
     """What a kind of passage consists of: how to find anchors and windows, judge them, and cut.
 
     ``shared`` gets the texts, a folder and the number of buckets, and marks anchors in
-    ``anchor_buckets`` buckets (None: as many as given). ``cut`` gets a text, which of its anchors are shared and which of its windows are to go
-    (None: none), and returns the number of units, the covered ones, and the rest.
+    ``anchor_buckets`` buckets (None: as many as given). ``stretches``, if any, are longer than
+    windows; they settle the windows within them before any window is sent. ``windows`` and
+    ``cut`` get the answers about a text's anchors and stretches; ``cut`` also gets which of
+    the windows are to go, and returns the number of units, the covered ones, and the rest.
     """
 
     anchors: Hasher
     shared: Callable[[DataFrame, str, int], DataFrame]
     anchor_buckets: int | None
-    windows: Callable[[pa.Array, list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
+    stretches: Hasher | None
+    windows: Callable[[pa.Array, list[np.ndarray], list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
     window_judge: Judge
-    cut: Callable[[bytes, np.ndarray | None, np.ndarray | None], tuple[int, np.ndarray, bytes]]
+    cut: Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], tuple[int, np.ndarray, bytes]]
 
 
 def covered(size: int, starts: np.ndarray, length: int) -> np.ndarray:
@@ -73,7 +76,7 @@ def _blocks_met(texts: DataFrame, folder: str, buckets: int, size: int) -> DataF
     return answered(sent, anchored, 4, buckets)
 
 
-def _word_windows(texts: pa.Array, shared: list[np.ndarray], size: int, window: int
+def _word_windows(texts: pa.Array, shared: list[np.ndarray], _: list, size: int, window: int
                   ) -> tuple[np.ndarray, np.ndarray]:
     """The windows of each text that hold a shared run."""
     words = split_words(texts)
@@ -89,11 +92,11 @@ def near_anchor(marks: np.ndarray, reach: int) -> np.ndarray:
     return np.flatnonzero(sums[reach:] > sums[:-reach]) if len(sums) > reach else np.zeros(0, np.int64)
 
 
-def _cut_words(text: bytes, shared: np.ndarray | None, gone: np.ndarray | None, size: int, window: int
+def _cut_words(text: bytes, shared: np.ndarray, _: np.ndarray, gone: np.ndarray, size: int, window: int
                ) -> tuple[int, np.ndarray, bytes]:
     words = text.split()
     hit = np.zeros(len(words), bool)
-    if gone is not None:
+    if gone.any():
         hit = covered(len(words), near_anchor(shared, window - size + 1)[gone], window)
         words = [word for word, out in zip(words, hit.tolist()) if not out]
     return len(hit), hit, b" ".join(words)
@@ -114,13 +117,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
-def byte_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each string of ``length`` bytes that begins at one of ``starts``."""
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each string of ``data`` between ``starts`` and ``ends``."""
     size = 1 << max(16, int(len(data)).bit_length())
     powers, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return mixed((sums[starts + length] - sums[starts]) * inverse[starts])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def phrase_cuts(data: np.ndarray, offsets: np.ndarray, reach: int, seen: int = 8) -> np.ndarray:
@@ -169,31 +172,79 @@ def _byte_anchors(texts: pa.Array, _: list, length: int) -> tuple[np.ndarray, np
     return owners, xxh64(data, starts, ends)
 
 
-def _candidates(data: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
-    """The places of one text where ``length`` bytes begin that hold a shared run of phrases."""
-    _, starts, ends = _phrases(data, np.array([0, len(data)]), length)
-    runs = np.flatnonzero(marks)
-    low, high = np.maximum(ends[runs + _RUN - 1] - length, 0), np.minimum(starts[runs], len(data) - length)
-    change = np.zeros(len(data) + 2, np.int64)
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, start and end of strings that overlap so far that they hold all windows between them.
+
+    Each begins at a cut, and ends at the first cut that is ``length`` bytes behind the next one.
+    """
+    cuts = phrase_cuts(data, offsets, (length - 8) // (_RUN + 1))
+    owners = np.searchsorted(offsets, cuts, "right") - 1
+    last = np.searchsorted(cuts, cuts[1:] + length)
+    inside = np.flatnonzero(last < len(cuts))
+    inside = inside[owners[last[inside]] == owners[inside]]
+    return owners[inside], cuts[inside], cuts[last[inside]]
+
+
+def _byte_stretches(texts: pa.Array, _: list, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each stretch twice: the lowest bit tells the two questions of ``_known_stretches`` apart."""
+    data, offsets = text_buffer(texts)
+    owners, starts, ends = _stretches(data, offsets, length)
+    hashes = np.repeat(string_hashes(data, starts, ends) & ~np.uint64(1), 2)
+    hashes[1::2] |= np.uint64(1)
+    return np.repeat(owners, 2), hashes
+
+
+def _known_stretches(values: np.ndarray, heads: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Does a stretch occur more than once? With the lowest bit: is it in an earlier document?"""
+    times = np.diff(np.append(heads, len(values)))
+    return np.where(values & 1 == 1, in_earlier(values, heads, ids), np.repeat(times > 2, times))
+
+
+def _begin_in(size: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie between one of ``low`` and its ``high``, both included."""
+    change = np.zeros(size + 1, np.int64)
     real = low <= high
     np.add.at(change, low[real], 1)
     np.add.at(change, high[real] + 1, -1)
-    return np.flatnonzero(np.cumsum(change) > 0)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _open_windows(data: np.ndarray, marks: np.ndarray, known: np.ndarray, length: int
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of one text that are to be compared, which of them repeat for certain, and the settled ones.
+
+    Windows can only repeat around a shared run of phrases. Those in a stretch that an earlier
+    document has are settled: they repeat, and the earliest document sends them for all.
+    """
+    ends_of_text = np.array([0, len(data)])
+    _, starts, ends = _phrases(data, ends_of_text, length)
+    runs = np.flatnonzero(marks)
+    possible = _begin_in(len(data), np.maximum(ends[runs + _RUN - 1] - length, 0),
+                         np.minimum(starts[runs], len(data) - length))
+    _, starts, ends = _stretches(data, ends_of_text, length)
+    certain, settled = (_begin_in(len(data), starts[k], ends[k] - length) for k in (known[::2], known[1::2]))
+    places = np.flatnonzero((possible | certain) & ~settled)
+    return places, certain[places], np.flatnonzero(settled)
 
 
-def _all_byte_windows(texts: pa.Array, shared: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _byte_windows(texts: pa.Array, shared: list[np.ndarray], known: list[np.ndarray], length: int
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows to compare; the lowest bit is set for those that repeat for certain."""
     data, offsets = text_buffer(texts)
-    starts = [a + _candidates(data[a:b], marks, length) for a, b, marks in zip(offsets, offsets[1:], shared)]
-    return np.repeat(np.arange(len(starts)), [len(s) for s in starts]), byte_windows(
-        data, np.concatenate(starts), length)
+    found = [_open_windows(data[a:b], marks, own, length) for a, b, marks, own in zip(offsets, offsets[1:], shared, known)]
+    starts = np.concatenate([a + places for a, (places, _, _) in zip(offsets, found)])
+    certain = np.concatenate([sure for _, sure, _ in found]).astype(np.uint64)
+    return np.repeat(np.arange(len(found)), [len(places) for places, _, _ in found]), string_hashes(
+        data, starts, starts + length) & ~np.uint64(1) | certain
 
 
-def _cut_bytes(text: bytes, shared: np.ndarray | None, gone: np.ndarray | None, length: int
+def _cut_bytes(text: bytes, shared: np.ndarray, known: np.ndarray, gone: np.ndarray, length: int
                ) -> tuple[int, np.ndarray, bytes]:
     data = np.frombuffer(text, np.uint8)
-    if gone is None:
+    if not gone.any() and not known.any():
         return len(data), np.zeros(len(data), bool), text
-    hit = covered(len(data), _candidates(data, shared, length)[gone], length)
+    places, _, settled = _open_windows(data, shared, known, length)
+    hit = covered(len(data), np.concatenate([places[gone], settled]), length)
     return len(data), hit, data[~hit].tobytes()
 
 
@@ -207,10 +258,16 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
                         F.col("text").cast("binary").alias("text"))
     anchors = kind.shared(texts.where("doc_id is not null"), folder, buckets)
-    joined = texts.join(anchors, ["doc_id", "version"], "left")
-
-    def result(row_id: pa.Array, text: bytes | None, shared: np.ndarray | None, gone: np.ndarray | None) -> dict:
-        units, hit, kept = kind.cut(text or b"", shared, gone)
+    joined = texts.join(anchors, ["doc_id", "version"], "left").withColumn("known", F.lit(None).cast(MARKS))
+    if kind.stretches:
+        sent = send(texts.where("doc_id is not null").withColumn("marks", F.lit(None).cast(MARKS)),
+                    kind.stretches, 8, buckets)
+        known = answered(sent, _known_stretches, 8, buckets).withColumnRenamed("marks", "known")
+        joined = joined.drop("known").join(known, ["doc_id", "version"], "left")
+    none = np.zeros(0, bool)
+
+    def result(row_id: pa.Array, text: bytes | None, shared: np.ndarray, known: np.ndarray, gone: np.ndarray) -> dict:
+        units, hit, kept = kind.cut(text or b"", shared, known, gone)
         edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
         return {"doc_id": row_id.as_py(), "units": units,
                 "removed": [{"start": a, "length": b - a} for a, b in edges.tolist()],
@@ -224,39 +281,46 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 2):
                 free = part.column(3).is_null().to_pylist()
-                done = [result(i, t.as_py(), None, None) if f else None
+                done = [result(i, t.as_py(), none, none, none) if f else None
                         for i, t, f in zip(part.column(0), part.column(2), free)]
                 text = pa.array([None if f else t.as_py() for t, f in zip(part.column(2), free)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), text, part.column(3), pa.array(done, pa.struct(schema))],
-                    ["doc_id", "version", "text", "marks", "done"])
+                    [part.column(0), part.column(1), text, part.column(3), part.column(4), pa.array(done, pa.struct(schema))],
+                    ["doc_id", "version", "text", "marks", "known", "done"])
 
-    looked = write_table(joined.select("doc_id", "version", "text", "marks").mapInArrow(
-        settle, f"doc_id: long, version: long, text: binary, marks: {MARKS}, done: struct<{_RESULT}>"),
+    looked = write_table(joined.select("doc_id", "version", "text", "marks", "known").mapInArrow(
+        settle, f"doc_id: long, version: long, text: binary, marks: {MARKS}, known: {MARKS}, done: struct<{_RESULT}>"),
         f"{folder}/looked")
     finished = looked.where("done is not null").select("done.*")
     open_texts = looked.where("done is null").drop("done")
 
-    def shared_anchors(texts: pa.Array, marks: list) -> list[np.ndarray]:
-        return [marked_hashes(h, m, kind.anchor_buckets or buckets) for h, m in zip(_each(texts, kind.anchors), marks)]
+    def answers(texts: pa.Array, marks: list, known: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """What is known of the anchors and of the stretches of each text."""
+        shared = [marked_hashes(h, m, kind.anchor_buckets or buckets) for h, m in zip(_each(texts, kind.anchors), marks)]
+        if not kind.stretches:
+            return shared, [none] * len(shared)
+        return shared, [marked_hashes(h, m, buckets) for h, m in zip(_each(texts, kind.stretches), known)]
 
     def windows(texts: pa.Array, marks: list) -> tuple[np.ndarray, np.ndarray]:
-        return kind.windows(texts, shared_anchors(texts, marks))
+        return kind.windows(texts, *answers(texts, *([m[name] for m in marks] for name in ("marks", "known"))))
 
-    found = answered(send(open_texts, windows, 8, buckets), kind.window_judge, 8, buckets)
+    sent = send(open_texts.withColumn("marks", F.struct("marks", "known")), windows, 8, buckets)
+    found = answered(sent, kind.window_judge, 8, buckets)
     judged = open_texts.join(found.withColumnRenamed("marks", "gone"), ["doc_id", "version"], "left")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                shared = shared_anchors(part.column(1), part.column(2).to_pylist())
-                owners, hashes = kind.windows(part.column(1), shared)
+                row_ids, texts, *marks = part.columns
+                shared, known = answers(texts, marks[0].to_pylist(), marks[1].to_pylist())
+                owners, hashes = kind.windows(texts, shared, known)
                 own = np.split(hashes, np.searchsorted(owners, np.arange(1, part.num_rows)))
+                gone = [marked_hashes(h, m, buckets) for h, m in zip(own, marks[2].to_pylist())]
                 yield pa.RecordBatch.from_pylist(
-                    [result(i, text.as_py(), near, marks and marked_hashes(h, marks, buckets)) for i, text, near, h, marks
-                     in zip(part.column(0), part.column(1), shared, own, part.column(3).to_pylist())], schema)
+                    [result(i, text.as_py(), *of_text) for i, text, *of_text in zip(row_ids, texts, shared, known, gone)],
+                    schema)
 
-    return finished.unionByName(judged.select("doc_id", "text", "marks", "gone").mapInArrow(finish, _RESULT))
+    return finished.unionByName(judged.select("doc_id", "text", "marks", "known", "gone").mapInArrow(finish, _RESULT))
 
 
 def without_repeated_words(docs: DataFrame, window: int = 13, digest: bool = False) -> DataFrame:
@@ -276,7 +340,7 @@ def without_repeated_words(docs: DataFrame, window: int = 13, digest: bool = Fal
     """
     size = (window + 1) // 2
     return _without(docs, Passages(
-        partial(_word_anchors, size=size), partial(_blocks_met, size=size), None,
+        partial(_word_anchors, size=size), partial(_blocks_met, size=size), None, None,
         partial(_word_windows, size=size, window=window), in_earlier, partial(_cut_words, size=size, window=window)), digest)
 
 
@@ -294,4 +358,5 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, digest: bool = Fa
     phrases = partial(_byte_anchors, length=length)
     return _without(docs, Passages(
         phrases, lambda texts, folder, _: repeated_runs(texts, phrases, _RUN, folder), 1,
-        partial(_all_byte_windows, length=length), repeated, partial(_cut_bytes, length=length)), digest)
+        partial(_byte_stretches, length=length), partial(_byte_windows, length=length), several,
+        partial(_cut_bytes, length=length)), digest)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.exchange import (
-    MARKS, SENT, Hasher, answered, bucket_count, marked_hashes, ranges, sent_lists)
+    MARKS, SENT, Hasher, answered, bucket_count, marked_hashes, ranges, sent_lists, several)
 from orchard.llm.hashing import mixed, slices
 from orchard.sources.sinks import write_table
 
@@ -111,12 +111,6 @@ def _flagged(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return keys & ~np.uint64(1) | (sizes > 1).astype(np.uint64)
 
 
-def _several(values: np.ndarray, heads: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Blocks with several suffixes, in one shard or in different ones."""
-    times = np.diff(np.append(heads, len(values)))
-    return np.repeat((times > 1) | (np.bitwise_or.reduceat(values, heads) & 1 == 1), times)
-
-
 def _shards(batches: Iterator[pa.RecordBatch], phrases: Hasher) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 2, SHARD_BYTES):
@@ -155,7 +149,7 @@ def repeated_runs(texts: DataFrame, phrases: Hasher, length: int, folder: str) -
 
     for turn in range(length):
         sent = known.select("shard", "bwt", "answers").mapInArrow(send, SENT)
-        found = write_table(answered(sent, _several, _WIDTH, buckets), f"{folder}/round-{turn}")
+        found = write_table(answered(sent, several, _WIDTH, buckets), f"{folder}/round-{turn}")
         known = (known.join(found.select(F.col("doc_id").alias("shard"), "marks"), "shard")
                  .withColumn("answers", F.concat("answers", F.array("marks"))).drop("marks"))
 
