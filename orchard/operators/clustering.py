@@ -45,6 +45,27 @@ def cluster_items(vectors: DataFrame, movies: DataFrame, k: int = 10, max_iter:
             .select("cluster", "item_id", "title", "genres").orderBy("cluster", "item_id"))
 
 
+def genre_mix(assigned: DataFrame, movies: DataFrame) -> DataFrame:
+    """Share of each genre among the movies of every cluster, and among those of all clusters.
+
+    ``assigned`` has ``item_id`` and ``cluster``; items without a movie are left out. A movie
+    counts once for each distinct name between the bars of its ``genres``. What is summed
+    over clusters has one row per cluster, or per cluster and genre.
+    """
+    names = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda name: name != ""))
+    listed = assigned.join(movies, "item_id").select("cluster", names.alias("names"))
+    sizes = listed.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_items"))
+    everything = Window.partitionBy(F.lit(0))
+    sizes = sizes.withColumn("n_all", F.sum("n_items").over(everything))
+    found = (listed.select("cluster", F.explode("names").alias("genre"))
+             .groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("n_with_genre")))
+    overall = F.sum("n_with_genre").over(Window.partitionBy("genre"))
+    return (found.withColumn("overall", overall).join(sizes, "cluster")
+            .select("cluster", "genre", "n_items", "n_with_genre",
+                    (F.col("n_with_genre") / F.col("n_items")).alias("share"),
+                    (F.col("overall") / F.col("n_all")).alias("overall_share")))
+
+
 def cluster_cost(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42) -> DataFrame:
     """Per non-empty cluster: member count and sum of squared distances to the members' mean."""
     assigned = cluster_assignments(vectors, k, max_iter, seed)

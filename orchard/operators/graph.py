@@ -131,6 +131,11 @@ def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
             .select(*PAIR, F.coalesce("mutual_count", F.lit(0)).cast("long").alias("mutual_count")))
 
 
+def mutual_friend_histogram(adjacency: DataFrame) -> DataFrame:
+    """How many listed friend pairs have each number of mutual friends, zero included."""
+    return mutual_friend_counts(adjacency).groupBy("mutual_count").agg(F.count(F.lit(1)).alias("n_pairs"))
+
+
 def normalise_pairs(spark, pairs: Iterable[tuple[int, int]]) -> DataFrame:
     """Requested id pairs in ascending order, repeats collapsed."""
     rows = sorted({(min(a, b), max(a, b)) for a, b in pairs if a != b})

@@ -90,6 +90,12 @@ def ratings_in_city(reviews: DataFrame, businesses: DataFrame, city: str = DEFAU
     return reviews.join(ids, "business_id", "left_semi").select("user_id", "stars")
 
 
+def city_reviewer_profiles(reviews: DataFrame, businesses: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """Per reviewer of businesses in ``city``: review rows there and the mean of their non-null stars."""
+    return (ratings_in_city(reviews, businesses, city).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_stars")))
+
+
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Review rows whose business id has no record (repeats kept)."""
     return (reviews.join(businesses.select("business_id"), "business_id", "left_anti")

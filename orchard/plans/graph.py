@@ -37,6 +37,11 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str, output: str | None
     return store(ops.mutual_friend_counts(_adjacency(spark, data_dir)), f"{out}/table")
 
 
+def mutual_friend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of friend pairs for each count of mutual friends."""
+    return ops.mutual_friend_histogram(_adjacency(spark, data_dir))
+
+
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ops.top_mutual_pairs(_adjacency(spark, data_dir), k)
 
@@ -235,3 +240,7 @@ ranked AS (
   FROM cand)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM ranked WHERE rank <= 10
 """
+
+MUTUAL_FRIEND_HISTOGRAM_SQL = f"""
+SELECT mutual_count, count(*) AS n_pairs FROM ({MUTUAL_FRIEND_COUNTS_SQL}) GROUP BY mutual_count
+"""

@@ -74,6 +74,11 @@ def cluster_items(spark: SparkSession, data_dir: str, k: int = 10, per_cluster:
                                     per_cluster=per_cluster, seed=seed)
 
 
+def cluster_genre_mix(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Share of each genre among the movies of every k-means cluster."""
+    return clustering.genre_mix(cluster_assignments(spark, data_dir, k, seed), read_table(spark, data_dir, "movies"))
+
+
 def cluster_cost(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     return clustering.cluster_cost(read_table(spark, data_dir, "item_vectors"), k=k, seed=seed)
 

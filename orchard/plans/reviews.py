@@ -48,6 +48,11 @@ def ratings_in_city(spark: SparkSession, data_dir: str, city: str = ops.DEFAULT_
     return result
 
 
+def city_reviewer_profiles(spark: SparkSession, data_dir: str, city: str = ops.DEFAULT_CITY) -> DataFrame:
+    """Everyone who reviewed businesses in ``city``, with their review count and mean stars there."""
+    return ops.city_reviewer_profiles(*_inputs(spark, data_dir), city=city)
+
+
 def businesses_in_city(spark: SparkSession, data_dir: str, city: str = ops.DEFAULT_CITY) -> DataFrame:
     return ops.businesses_in_city(read_table(spark, data_dir, "businesses"), city)
 
@@ -166,3 +171,7 @@ MOST_ACTIVE_REVIEWERS_SQL = """
 SELECT user_id, count(*) AS review_count, avg(stars) AS avg_stars
 FROM reviews GROUP BY user_id ORDER BY review_count DESC, user_id LIMIT 10
 """
+
+CITY_REVIEWER_PROFILES_SQL = f"""
+SELECT user_id, count(*) AS review_count, avg(stars) AS avg_stars FROM ({RATINGS_IN_CITY_SQL}) GROUP BY user_id
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("mutual_friends", jobs.MUTUAL_FRIENDS_SQL),
     ("mutual_friend_lists", jobs.MUTUAL_FRIEND_LISTS_SQL),
     ("mutual_friend_counts", jobs.MUTUAL_FRIEND_COUNTS_SQL),
+    ("mutual_friend_histogram", jobs.MUTUAL_FRIEND_HISTOGRAM_SQL),
     ("top_mutual_pairs", jobs.TOP_MUTUAL_PAIRS_SQL),
     ("top_mutual_pair_profiles", jobs.TOP_MUTUAL_PAIR_PROFILES_SQL),
     ("pair_repeated_friend_counts", jobs.PAIR_REPEATED_FRIEND_COUNTS_SQL),
@@ -51,6 +52,10 @@ def test_mutual_lists_hand_case(small):
         (1, 2, (3, 10)), (1, 3, (2,)), (1, 10, (2,)), (2, 3, (1,)), (2, 10, (1,)), (3, 4, ())]
 
 
+def test_histogram_hand_case(small):
+    assert _rows(ops.mutual_friend_histogram(small)) == [(0, 1), (1, 4), (2, 1)]
+
+
 def test_top_pairs_ties_and_profiles(spark, small):
     assert _rows(ops.top_mutual_pairs(small, 2)) == [(1, 2, 2), (1, 3, 1)]
     profiles = spark.createDataFrame([(1, "Ada", "Stone", "1 Elm St"), (2, " bo", None, "2 Elm")],

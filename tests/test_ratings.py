@@ -113,3 +113,20 @@ def test_catalogue_ids_beyond_the_int_range(spark):
     accepted, rejected = ops.validate_ratings(ratings, movies)
     assert [r["item_id"] for r in accepted.collect()] == [5]
     assert [(r["item_id"], r["reason"]) for r in rejected.collect()] == [(6, "unknown_item")]
+
+
+def test_genre_mix_hand_case(spark):
+    assigned = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1), (9, 1)], "item_id long, cluster int")
+    movies = spark.createDataFrame(
+        [(1, "A", "Drama|War|Drama"), (2, "B", "Drama"), (3, "C", "War||"), (4, "D", ""), (5, "E", "Drama")],
+        SCHEMAS["movies"])
+    got = sorted(tuple(r) for r in clustering.genre_mix(assigned, movies).collect())
+    assert got == [(0, "Drama", 2, 2, 1.0, 0.5), (0, "War", 2, 1, 0.5, 0.5), (1, "War", 2, 1, 0.5, 0.5)]
+
+
+def test_genre_totals_do_not_depend_on_the_grouping(spark, sf001):
+    found = jobs.cluster_genre_mix(spark, sf001).groupBy("genre").agg(F.sum("n_with_genre"))
+    assert_same_rows(found, duck_rows(sf001, """
+        SELECT genre, count(*) FROM (
+          SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre
+          FROM movies WHERE item_id IN (SELECT item_id FROM item_vectors)) WHERE genre <> '' GROUP BY genre"""))

@@ -14,6 +14,7 @@ CASES = [
     ("most_reviewed_businesses", jobs.MOST_REVIEWED_BUSINESSES_SQL),
     ("top_rated_businesses", jobs.TOP_RATED_BUSINESSES_SQL),
     ("ratings_in_city", jobs.RATINGS_IN_CITY_SQL),
+    ("city_reviewer_profiles", jobs.CITY_REVIEWER_PROFILES_SQL),
     ("businesses_in_city", jobs.BUSINESSES_IN_CITY_SQL),
     ("unique_businesses", jobs.UNIQUE_BUSINESSES_SQL),
     ("business_review_stats", jobs.BUSINESS_REVIEW_STATS_SQL),
@@ -83,3 +84,8 @@ def test_text_export_round_trip(spark, small, scratch):
     assert len(lines) == 3
     with pytest.raises(Exception):
         write_delimited(top, out)
+
+
+def test_city_reviewers_count_rows_once_per_record(small):
+    rows = sorted(tuple(r) for r in ops.city_reviewer_profiles(*small).collect())
+    assert rows == [("u1", 2, 5.0), ("u2", 1, 2.0)]
