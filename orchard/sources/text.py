@@ -1,111 +1,76 @@
-"""Readers for the headerless delimited text layouts the jobs accept as input.
+"""Readers for headerless delimited text files and for files of labelled numeric rows.
 
-Every reader is a line scan (``spark.read.text``) followed by column
-expressions, so parsing runs inside whole-stage code generation. Blank lines are
-skipped; a line with the wrong number of fields fails the job with a message
-naming the layout, instead of silently shifting columns.
+A file is scanned as lines and parsed with column expressions. Blank lines are skipped. A line
+with a wrong number of fields, or with a field that is not of its type, fails the job, and the
+message holds the line.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from orchard.sources.tables import SCHEMAS
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Non-blank lines of a text file or folder, as column ``value``."""
-    return spark.read.text(path).where(F.trim("value") != "")
-
-
-def _checked_split(value: Column, sep: str, n_fields: int, layout: str) -> Column:
-    """``split(value, sep)`` that fails the task when the field count is not ``n_fields``."""
-    parts = F.split(value, sep)
-    return F.when(F.size(parts) == n_fields, parts).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {layout} line: "), value))
-    )
-
-
-def _fields(df: DataFrame, sep: str, names_types: list[tuple[str, str]], layout: str) -> DataFrame:
-    parts = _checked_split(F.col("value"), sep, len(names_types), layout)
-    df = df.select(parts.alias("_p"))
-    return df.select(*[
-        F.col("_p")[i].cast(dtype).alias(name) if dtype != "string" else F.col("_p")[i].alias(name)
-        for i, (name, dtype) in enumerate(names_types)
-    ])
-
-
-def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
-    """``user<TAB>f1,f2,...``; a missing or empty list gives an empty array."""
-    lines = read_lines(spark, path)
-    head = F.split("value", "\t", 2)
-    friends_text = F.trim(F.coalesce(F.get(head, 1), F.lit("")))
-    ids = F.filter(F.split(friends_text, ","), lambda s: F.trim(s) != "")
-    return lines.select(
-        F.trim(head[0]).cast("long").alias("user_id"),
-        F.transform(ids, lambda s: F.trim(s).cast("long")).alias("friends"),
-    )
-
-
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated profile lines; the first four fields are used, with no quoting."""
-    parts = F.split("value", ",")
-    return read_lines(spark, path).select(
-        F.get(parts, 0).cast("long").alias("user_id"),
-        F.get(parts, 1).alias("first_name"),
-        F.get(parts, 2).alias("last_name"),
-        F.get(parts, 3).alias("address"),
-    )
+#: Separator of the fields of each table's lines, and that of the elements of its last field.
+LAYOUTS = {"adjacency": ("\t", ","), "profiles": (",", None), "businesses": ("::", None), "reviews": ("::", None),
+           "ratings": ("::", None), "movies": ("::", None), "item_vectors": (" ", " ")}
+WHOLE = r"^[+-]?[0-9]+$"
+REAL = r"^[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|Infinity|NaN)$"
 
 
-def read_businesses(spark: SparkSession, path: str) -> DataFrame:
-    """``id::address::categories``."""
-    return _fields(read_lines(spark, path), "::",
-                   [("business_id", "string"), ("address", "string"), ("categories", "string")],
-                   "business")
-
-
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """``review::user::business::stars``."""
-    return _fields(read_lines(spark, path), "::",
-                   [("review_id", "string"), ("user_id", "string"), ("business_id", "string"),
-                    ("stars", "double")], "review")
-
-
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """``user::movie::rating::timestamp``, typed."""
-    return _fields(read_lines(spark, path), "::",
-                   [("user_id", "int"), ("item_id", "int"), ("rating", "float"), ("ts", "long")],
-                   "rating")
-
-
-def read_items(spark: SparkSession, path: str) -> DataFrame:
-    """``id::title::genres``; genres stay one pipe-joined string."""
-    return _fields(read_lines(spark, path), "::",
-                   [("item_id", "long"), ("title", "string"), ("genres", "string")], "item")
-
-
-def read_item_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """Space-separated: an item id followed by a dense vector."""
-    parts = F.split(F.trim("value"), " +")
-    return read_lines(spark, path).select(
-        parts[0].cast("long").alias("item_id"),
-        F.slice(parts, 2, F.size(parts) - 1).cast("array<double>").alias("features"),
-    )
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Non-blank lines of a text file or folder, as column ``value``."""
+    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+
+
+def _typed(field: Column, kind: T.DataType, line: Column) -> Column:
+    """``field`` as ``kind``, null if empty; text stays as it is."""
+    if isinstance(kind, T.StringType):
+        return F.when(field != "", field)
+    pattern = REAL if isinstance(kind, (T.DoubleType, T.FloatType)) else WHOLE
+    value = F.when(field.rlike(pattern), field.try_cast(kind))
+    wrong = F.raise_error(F.concat(F.lit(f"no {kind.simpleString()} in line: "), line)).cast(kind)
+    return F.when(field != "", F.coalesce(value, wrong))
+
+
+def read_text_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table from text in its layout, with its declared columns; empty fields and absent lists are null."""
+    sep, inner = LAYOUTS[table]
+    columns, line = SCHEMAS[table].fields, F.col("value")
+    # A list is all that follows the first separator.
+    parts = F.split(line, re.escape(sep), 2 if inner else -1)
+    complete = F.size(parts) <= 2 if inner else F.size(parts) == len(columns)
+    rows = read_lines(spark, path).select("value", F.when(complete, parts).otherwise(
+        F.raise_error(F.concat(F.lit(f"wrong number of fields in {table} line: "), line))).alias("parts"))
+    found = []
+    for i, column in enumerate(columns):
+        field = F.get("parts", i)
+        if isinstance(column.dataType, T.ArrayType):
+            kind = column.dataType.elementType
+            elements = F.split(field, re.escape(inner), -1)
+            value = F.when(field != "", F.transform(elements, lambda part: _typed(part, kind, line)))
+        else:
+            value = _typed(field, column.dataType, line)
+        found.append(value.alias(column.name))
+    return rows.select(*found)
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    """Dense numeric ARFF rows: header lines (any line with an at-sign) and comments are
-    skipped, the last comma field is the class and the others are features.
+    """Labelled rows from the folders ``set_id=<number>/sample=<train or test>`` below ``path``.
 
-    ``row_id`` is a content hash of the line and the file name, so it does not depend
-    on how the file is split into partitions.
+    Lines with an at-sign are headers. The last field of any other line is its class, the fields
+    before it are numbers. Equal lines stay separate rows: ``row_id`` is unique, but it is only
+    fixed once the rows are written.
     """
-    lines = (read_lines(spark, path)
-             .where(~F.col("value").contains("@") & ~F.trim("value").startswith("%"))
-             .withColumn("_file", F.input_file_name()))
-    parts = F.transform(F.split("value", ","), lambda s: F.trim(s))
-    return lines.select(
-        F.xxhash64("_file", "value").alias("row_id"),
-        F.slice(parts, 1, F.size(parts) - 1).cast("array<double>").alias("features"),
-        F.element_at(parts, -1).alias("class_name"),
-    )
+    line = F.col("value")
+    parts = F.split(line, ",", -1)
+    numbers = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.coalesce(
+        _typed(part, T.DoubleType(), line), F.raise_error(F.concat(F.lit("empty number in line: "), line)).cast("double")))
+    return read_lines(spark, path).where(~line.contains("@")).select(
+        F.monotonically_increasing_id().alias("row_id"), F.col("set_id").cast("int").alias("set_id"),
+        F.col("sample").cast("string").alias("sample"), numbers.alias("features"),
+        F.element_at(parts, -1).alias("class_name"))
