@@ -27,7 +27,7 @@ def test_text_tables(spark, tmp_path):
     assert nulls["businesses", "address"] == (2, 1) and nulls["reviews", "stars"] == (2, 1)
 
     def rows(table):
-        return sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/{table}.parquet").collect())
+        return sorted((tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/{table}.parquet").collect()), key=str)
 
     assert rows("adjacency") == [(1, [2, 3]), (2, None), (3, None)]
     assert ("b1", " 1 Main St ", "List(Food, Bars)") in rows("businesses")
