@@ -65,17 +65,18 @@ def benchmark_seeds(items: np.ndarray, texts: pa.Array) -> Seeds:
 
 
 def overlap(document: np.ndarray, item: np.ndarray, allowed: float) -> tuple[int, int, int]:
-    """The best stretch of two aligned word lists: its start, length and number of equal words.
+    """The longest passage of two aligned word lists: its start, length and number of equal words.
 
-    A stretch gains 1 per equal word and loses so much per unequal one that its share of
-    unequal words stays within ``allowed``.
+    Its share of unequal words is ``allowed`` at most, and it begins and ends with an equal
+    word. No other such stretch has more equal words.
     """
     equal = document == item
-    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, 1 - 1 / allowed))])
-    low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    start = int(np.argmin(sums[:end + 1]))
-    return start, end - start, int(equal[start:end].sum())
+    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, allowed, allowed - 1))])
+    highest = np.maximum.accumulate(sums[::-1])  # from each place to the end, the last place first
+    ends = len(equal) - np.searchsorted(highest, sums - 1e-9 * len(sums))
+    start = int(np.argmax(ends - np.arange(len(sums))))
+    same = start + np.flatnonzero(equal[start:ends[start]])
+    return (int(same[0]), int(same[-1] - same[0] + 1), len(same)) if len(same) else (0, 0, 0)
 
 
 def passages(texts: pa.Array, index: Seeds, least_words: int, allowed: float) -> list[tuple[int, ...]]:

@@ -108,3 +108,24 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert (exact["first_word"], exact["words"], exact["equal_words"]) == (30, 40, 40)
     empty = spark.createDataFrame([], "doc_id long, item_id long, text string")
     assert decontamination.benchmark_passages(empty, empty).count() == 0
+
+
+def test_longest_passage_matches_all_stretches():
+    draw = np.random.default_rng(5)
+    patterns = [[1] * 10 + [0] * 3 + [1] * 10, [k % 5 < 4 for k in range(50)], [0, 0, 0], []]
+    patterns += [draw.random(n) < share for n in range(17, 26) for share in (0.6, 0.8, 0.85, 0.9) for _ in range(10)]
+    for equal in (np.array(p, bool) for p in patterns):
+        start, length, count = decontamination.overlap(equal, np.ones(len(equal), bool), 1 - 0.8)
+        found = [int(equal[i:j].sum()) for i in range(len(equal)) for j in range(i + 1, len(equal) + 1)
+                 if 5 * equal[i:j].sum() >= 4 * (j - i)]
+        assert count == max(found, default=0) == equal[start:start + length].sum() and 5 * count >= 4 * length
+
+
+def test_passages_with_many_replaced_words(spark):
+    item = [f"w{k}" for k in range(50)]
+    spread = [w if k % 5 < 4 else "other" for k, w in enumerate(item)]  # made-up substitutions
+    middle = item[:10] + ["other"] * 3 + item[13:23]
+    docs = spark.createDataFrame([(1, " ".join(spread)), (2, " ".join(middle))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, benchmark)
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 0, 49, 40), (2, 7, 0, 23, 20)]
