@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from orchard.llm.hashing import mixed, slices, split_words, xxh64
 
-#: Words that a mask spans, and the positions that each mask reads. One of them reads none
-#: of the positions of any single replaced word.
+#: Words that a mask spans, and the positions that each mask reads. However the replaced words
+#: of a passage lie, one of the masks misses them all somewhere, if 13 words and 80% are equal.
 SPAN = 9
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 6, 7, 8), (3, 4, 5, 6, 7, 8))
+MASKS = ((0, 1, 3, 6, 7, 8), (1, 2, 4, 5, 6, 8), (0, 1, 2, 3, 4, 6), (3, 4, 5, 6, 7, 8))
 
 #: Letters in lower case, digits and all non-ASCII bytes form words; the rest separates them.
 WORD_BYTES = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32
@@ -112,10 +112,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored. Case and punctuation don't count. A passage is reported if it has
     ``least_words`` words in common with the item, in place, and if these are at least
-    the share ``similarity`` of its words. Nine consecutive words, of which one may be
-    replaced, lead to it. Returns ``doc_id``, ``item_id``, ``first_word``, ``words`` and
-    ``equal_words``, the best passage for each document and item. Null and short texts on
-    either side give no row, and neither does an empty table.
+    the share ``similarity`` of its words. With lower values than the defaults, passages whose
+    replaced words lie close together everywhere can be missed. Returns ``doc_id``, ``item_id``,
+    ``first_word``, ``words`` and ``equal_words``, the best passage for each document and item. Null and short texts
+    on either side give no row, and neither does an empty table.
 
     The benchmark is sent to the tasks in blocks of about ``block_items`` items, whatever its
     size; each block reads the documents once and shuffles nothing.

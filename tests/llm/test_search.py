@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -129,3 +130,16 @@ def test_passages_with_many_replaced_words(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     found = decontamination.benchmark_passages(docs, benchmark)
     assert sorted(map(tuple, found.collect())) == [(1, 7, 0, 49, 40), (2, 7, 0, 23, 20)]
+
+
+def test_masks_hit_every_pattern_of_replaced_words():
+    # Longer passages can be cut into parts of 16 to 31 words, one of which has 80% equal words too.
+    for words in range(14, 32):
+        replaced = words - max(13, -(-4 * words // 5))
+        chosen = np.array(list(combinations(range(words), replaced)), np.int64).reshape(-1, replaced)
+        equal = (1 << words) - 1 - (1 << chosen).sum(axis=1)
+        for mask in decontamination.MASKS:
+            read = sum(1 << i for i in mask)
+            for at in range(words - decontamination.SPAN + 1):
+                equal = equal[equal >> at & read != read]
+        assert not len(equal)
