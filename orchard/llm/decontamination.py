@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -95,14 +96,46 @@ def passages(texts: pa.Array, index: Seeds, least_words: int, allowed: float) ->
     here, there = np.concatenate(pairs, axis=1)
     text = np.searchsorted(found.first, here, "right") - 1
     item = np.searchsorted(index.first, there, "right") - 1
-    best: dict[tuple[int, int], tuple[int, ...]] = {}
-    for t, i, shift in np.unique(np.stack([text, item, here - there]), axis=1).T:
-        start = max(found.first[t], index.first[i] + shift)
-        end = min(found.first[t + 1], index.first[i + 1] + shift)
-        at, length, equal = overlap(words[start:end], index.words[start - shift:end - shift], allowed)
-        if equal >= least_words and (equal, length) > best.get((t, i), (0, 0, 0))[:2]:
-            best[t, i] = equal, length, int(start + at - found.first[t])
-    return [(t, i, at, length, equal) for (t, i), (equal, length, at) in best.items()]
+    aligned: dict[tuple[int, int], list[int]] = {}
+    for t, i, shift in np.unique(np.stack([text, item, here - there]), axis=1).T.tolist():
+        aligned.setdefault((t, i), []).append(shift)
+    out = []
+    for (t, i), shifts in aligned.items():
+        document = words[found.first[t]:found.first[t + 1]]
+        places = [int(index.first[i] + shift - found.first[t]) for shift in shifts]
+        benchmark = index.words[index.first[i]:index.first[i + 1]]
+        out += [(t, i, *passage) for passage in separate_passages(document, benchmark, places, least_words, allowed)]
+    return out
+
+
+def separate_passages(document: np.ndarray, item: np.ndarray, places: list[int], least_words: int,
+                      allowed: float) -> list[tuple[int, int, int]]:
+    """Passages of an item that share no word of the document: first word, words, equal words.
+
+    ``places`` says where in the document the item may begin. The passage with the most equal
+    words comes first, then the best one among the remaining words, and so on.
+    """
+    waiting: list[tuple[int, ...]] = []
+
+    def search(place: int, low: int, high: int) -> None:
+        at, length, equal = overlap(document[low:high], item[low - place:high - place], allowed)
+        if equal >= least_words:
+            heappush(waiting, (-equal, -length, low + at, place, low, high))
+
+    for place in places:
+        search(place, max(0, place), min(len(document), place + len(item)))
+    taken = np.zeros(len(document) if waiting else 0, bool)
+    out = []
+    while waiting:
+        equal, length, at, place, low, high = heappop(waiting)
+        if not taken[at:at - length].any():
+            taken[at:at - length] = True
+            out.append((at, -length, -equal))
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], taken[low:high], [True]])))
+        for start, end in (low + edges.reshape(-1, 2)).tolist():
+            if end - start >= least_words:
+                search(place, start, end)
+    return out
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, similarity: float = 0.8,
@@ -114,8 +147,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
     ``least_words`` words in common with the item, in place, and if these are at least
     the share ``similarity`` of its words. With lower values than the defaults, passages whose
     replaced words lie close together everywhere can be missed. Returns ``doc_id``, ``item_id``,
-    ``first_word``, ``words`` and ``equal_words``, the best passage for each document and item. Null and short texts
-    on either side give no row, and neither does an empty table.
+    ``first_word``, ``words`` and ``equal_words``, one row for each passage; those of one item share no word of a document. Null
+    and short texts on either side give no row, and neither does an empty table.
 
     The benchmark is sent to the tasks in blocks of about ``block_items`` items, whatever its
     size; each block reads the documents once and shuffles nothing.

@@ -143,3 +143,15 @@ def test_masks_hit_every_pattern_of_replaced_words():
             for at in range(words - decontamination.SPAN + 1):
                 equal = equal[equal >> at & read != read]
         assert not len(equal)
+
+
+def test_every_copy_of_an_item_is_reported(spark):
+    item = [f"w{k}" for k in range(40)]
+    gap = [f"gap{k}" for k in range(20)]
+    texts = [item + gap + item, item[:20] * 2, item[:15] + gap[:10] + item[25:], ["same"] * 100]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "same " * 40)], "item_id long, text string")
+    found = sorted(map(tuple, decontamination.benchmark_passages(docs, benchmark).collect()))
+    assert found[:6] == [(0, 7, 0, 40, 40), (0, 7, 60, 40, 40), (1, 7, 0, 20, 20), (1, 7, 20, 20, 20),
+                         (2, 7, 0, 15, 15), (2, 7, 25, 15, 15)]
+    assert sum(r[3] for r in found[6:]) == 100
