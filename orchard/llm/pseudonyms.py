@@ -42,8 +42,10 @@ _NUMBERS = re.compile(r"""
   | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<card>(?<![\d-])(?:\d{13,19}|\d{4}(?:\ \d{4}){2}\ \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}
             |\d{4}[\ -]\d{6}[\ -]\d{5})(?!\d))
-  | (?P<phone>(?:(?<![\d+])\+\d{1,3}[\ .-]?)?(?:\(\d{2,4}\)|(?<![\d(])\d{2,4})(?:[\ .-]\d{2,4}){2,4}(?!\d)
-            |(?<!\d)\+\d{9,15}(?!\d))
+  | (?P<phone>(?:(?<![\d+])\+\d{1,3}[\ .-]?(?:\(\d{1,5}\)[\ .-]?)?\d{2,12}  # after a country code,
+            |\(\d{2,5}\)[\ .-]?\d{2,9}|(?<![\d(.,])0\d{1,4}[\ .-]\d{2,9})     # or an area code,
+             (?:[\ .-]\d{2,9}){0,4}(?!\d)                                    # groups may be long
+            |(?<![\d(])\d{2,4}(?:[\ .-]\d{2,4}){2,4}(?!\d))
 """, re.VERBOSE | re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})*)(?=\.[A-Za-z]{2,24}\b)")
 _PASSWORD = re.compile(r"(?i)\b(?:password|passwd|pwd)\s?[=:]\s?(?P<password>[^\s\"']{4,128})")
@@ -188,6 +190,10 @@ _KINDS: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+#: Kinds whose pattern may take in a word or number that follows the value.
+_OPEN_ENDED = ("iban", "phone")
+
+
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """The pseudonym of one value, or None if it isn't a valid value of that kind."""
@@ -209,7 +215,12 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
             start, at = found.span(kind)
             if any(a < at and start < b for a, b, *_ in spans):
                 continue
-            new = pseudonym(kind, found[kind], key)
+            value = found[kind]
+            new = pseudonym(kind, value, key)
+            while new is None and kind in _OPEN_ENDED and (shorter := re.match(r".*(?=[ .-])", value)):
+                value = shorter.group()
+                new = pseudonym(kind, value, key)
+            at = start + len(value)
             if new is None:
                 at = re.compile(r"\w+|\W").match(text, start).end()  # what follows may be valid
             else:

@@ -43,6 +43,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[10]["text"] == rows[7][1] and found[11]["text"] is None and found[12]["text"] == ""
 
 
+def test_long_phone_groups_and_words_after_values():
+    # All numbers here are invented for the test.
+    phones = ["+49 170 1234567", "030 12345678", "(555)123-4567", "+1 (555) 123-4567", "+491701234567",
+              "555-123-4567", "+49 (0)170 1234567", "0049 170 1234567", "(030) 12345678", "06 12 34 56 78"]
+    iban = "AT61 1904 3002 3457 3201"
+    for kind, value in [("phone", p) for p in phones] + [("iban", iban), ("iban", iban.replace(" ", ""))]:
+        new = pseudonyms.pseudonym(kind, value, KEY)
+        for after in ("", ".", " BIC", " CODE BIC", " and more", ", 7"):
+            text, marks = pseudonyms.pseudonymise(f"Call or pay {value}{after}", KEY)
+            assert (text, [m["kind"] for m in marks]) == (f"Call or pay {new}{after}", [kind])
+    assert pseudonyms.pseudonymise("030 12345678 2024 1999", KEY)[1][0]["kind"] == "phone"
+    for text in ("0.12345678901", "in 2019 1234567 people", "12345678901"):
+        assert pseudonyms.pseudonymise(text, KEY) == (text, [])
+
+
 def test_giant_texts_get_the_ids_of_the_whole_model(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
