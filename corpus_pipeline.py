@@ -17,9 +17,20 @@ from orchard.sources.sinks import write_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; the labelled ones train the network."""
-    found = language.identified(docs, language.fit(docs), keep=docs.columns)
-    return found.where("lang_pred != 'und'").select("row.*")
+    """Drop documents without letters, and longer ones that the network finds in no language.
+
+    The labelled documents train the network. Without any, all texts with letters stay, and
+    so do documents labelled with a language that it didn't learn.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    fitted = language.fit_with_noise(docs)
+    if fitted is None:
+        return lettered
+    net, sure = fitted
+    found = language.identified(lettered, net, keep=docs.columns)
+    judged = F.col("row.lang").isNull() | F.col("row.lang").isin(net.languages)
+    long = F.octet_length("row.text") >= language.LEAST_BYTES
+    return found.where(~((F.col("lang_pred") == "und") & (F.col("score") > sure) & long & judged)).select("row.*")
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from orchard.llm.hashing import slices, text_buffer
 SEQUENCE = 128
 #: Sequences that are read at once.
 WIDTH = 2048
+#: The least probability at which a text counts as being in no language, and the least bytes
+#: that it must have, as names and numbers can fill a shorter one.
+SURE, LEAST_BYTES = 0.7, 300
 
 
 @dataclass
@@ -191,6 +194,45 @@ def fit(labelled: DataFrame, sample: int = 4000, window: int = 192) -> Network |
     holds for what reaches the driver, however many documents there are. Returns None
     if no row is left.
     """
+    texts, labels = _windows(labelled, sample, window)
+    return train(texts, labels) if texts else None
+
+
+def fit_with_noise(labelled: DataFrame, sample: int = 4000, window: int = 192) -> tuple[Network, float] | None:
+    """A network that also knows text in no language, ``und``, and how sure of that it must be.
+
+    It is trained like that of ``fit``, on three quarters of the windows and on noise. The
+    rest is held out: none of it gets a higher probability of ``und`` than the one returned,
+    which is ``SURE`` at least, and 1 if nothing could be held out.
+    """
+    texts, labels = _windows(labelled, sample, window)
+    if not texts:
+        return None
+    held_out = [t for t in texts[3::4] if len(t) >= window * 3 // 4]
+    del texts[3::4], labels[3::4]
+    made_up = noise([t.decode(errors="replace") for t in texts[::3]])
+    net = train(texts + made_up, labels + ["und"] * len(made_up))
+    if not held_out:
+        return net, 1.0
+    found = document_probabilities(net, pa.array(held_out, pa.binary()))[:, net.languages.index("und")]
+    return net, max(SURE, float(found.max()))
+
+
+def noise(texts: list[str], seed: int = 7) -> list[bytes]:
+    """Text in no language, as long as ``texts``: their own characters in random order, or
+    random ones from a few of ASCII, from a short range of it, or from one of another script."""
+    draw = np.random.default_rng(seed)
+    out = []
+    for i, text in enumerate(texts):
+        size = int(draw.integers(8, 64))
+        first = int(draw.integers(33, 127 - size) if i % 4 == 1 else draw.integers(0x370, 0xD000))
+        codes = draw.choice(np.arange(33, 127), size, replace=False) if i % 4 == 2 else range(first, first + size)
+        characters = [chr(c) for c in codes] + [" "] * int(draw.integers(0, size // 4 + 1))
+        out.append("".join(draw.choice(characters, len(text)) if i % 4 else draw.permutation(list(text))))
+    return [t.encode() for t in out]
+
+
+def _windows(labelled: DataFrame, sample: int, window: int) -> tuple[list[bytes], list[str]]:
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(1)))
     labelled = labelled.where("doc_id is not null and lang is not null")
     share = 2 * sample / max(1, labelled.count())  # else every task would send a whole sample
@@ -198,7 +240,7 @@ def fit(labelled: DataFrame, sample: int = 4000, window: int = 192) -> Network |
             .select(F.xxhash64("doc_id").alias("place"), "doc_id", "lang",
                     F.substring("text", place.cast("int") + 1, F.lit(window)).cast("binary").alias("text"))
             .orderBy("place", "doc_id", "lang", "text").limit(sample).collect())
-    return train([bytes(r["text"]) for r in rows], [r["lang"] for r in rows]) if rows else None
+    return [bytes(r["text"]) for r in rows], [r["lang"] for r in rows]
 
 
 def identified(docs: DataFrame, net: Network | None, keep: list[str]) -> DataFrame:

@@ -129,6 +129,23 @@ def test_languages_of_odd_texts(spark):
     assert language.fit(docs.limit(0)) is None
 
 
+def test_language_stage_drops_noise_and_keeps_clean_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    draw = random.Random(3)
+    alphabets = ["0123456789abcdef", "{}[]()<>=;+*&%$x1", "абвгдежзиклмноп "]
+    made_up = [(-1 - i, "".join(draw.choices(a, k=500)), None, "made up for the test", 500)
+               for i, a in enumerate(alphabets * 5)]
+    mixed = docs.unionByName(spark.createDataFrame(made_up, docs.schema))
+    kept = {r[0] for r in corpus_pipeline.known_language(spark, mixed, sf001).select("doc_id").collect()}
+    assert kept == {r[0] for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
+def test_language_stage_without_labels_keeps_texts_with_letters(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r[0] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_corpus_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf0001)
