@@ -40,10 +40,20 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = groups.groupBy("doc_id").agg(F.max("component_id").alias("first")).where("first < doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep exactly one row, that with the smallest id, of each group of near-duplicates.
+
+    Rows with equal ids are told apart, and a row without an id stays only if its whole group
+    has none.
+    """
+    numbered = docs.withColumn("row_number", F.monotonically_increasing_id())
+    rows = write_table(numbered, f"{run_dir(spark, 'distinct')}/rows")  # so that the numbers stay the same
+    texts = rows.select(F.col("row_number").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(texts, shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = (rows.select("row_number", "doc_id").join(groups, "row_number")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_number"))
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -146,6 +146,15 @@ def test_language_stage_without_labels_keeps_texts_with_letters(spark):
     assert sorted(r[0] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = {c: " ".join(random.Random(c).choices("red green blue dark low high".split(), k=60)) for c in "abcd"}
+    rows = [(5, "a"), (5, "a"), (None, "a"), (5, "b"), (None, "c"), (None, "c"), (9, "d"), (7, "d"), (7, "d")]
+    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert len(kept) == 4
+    assert set(kept) == {(5, texts["a"]), (5, texts["b"]), (None, texts["c"]), (7, texts["d"])}
+
+
 def test_corpus_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf0001)
