@@ -352,6 +352,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, digest: bool = Fa
     ``without_repeated_words`` does, with bytes as units. Repeated rows of a document count
     as occurrences. Texts are parsed into phrases, and the Burrows-Wheeler transforms of all
     shards are merged to find runs of phrases that repeat; there the bytes are compared.
+    Longer stretches that an earlier document has are found by their hashes alone.
     """
     if length < 40:
         raise ValueError("strings of fewer than 40 bytes have no anchor")
