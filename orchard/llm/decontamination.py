@@ -147,8 +147,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
     ``least_words`` words in common with the item, in place, and if these are at least
     the share ``similarity`` of its words. With lower values than the defaults, passages whose
     replaced words lie close together everywhere can be missed. Returns ``doc_id``, ``item_id``,
-    ``first_word``, ``words`` and ``equal_words``, one row for each passage; those of one item share no word of a document. Null
-    and short texts on either side give no row, and neither does an empty table.
+    ``first_word``, ``words`` and ``equal_words``, one row for each passage; those of one item share
+    no word of a document. Null and short texts on either side give no row, and neither does an
+    empty table.
 
     The benchmark is sent to the tasks in blocks of about ``block_items`` items, whatever its
     size; each block reads the documents once and shuffles nothing.
