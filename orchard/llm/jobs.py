@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import decontamination, language, lines, pieces, pseudonyms, repeats, simhash, topk, warc
+from orchard.llm import (
+    decontamination, language, lines, packing, pieces, pseudonyms, repeats, simhash, topk, warc, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +92,34 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     """
     content = pieces.model_bytes(model)
     return pieces.decoded(pieces.encoded(_table(spark, data_dir, "documents"), content), content)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens.
+
+    ``tokenizer`` is the path of a tokenizer file; see ``packing.tokenizer_bytes`` for the
+    default. ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit integers.
+    """
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [piece.values.to_numpy().astype("<u4") for piece in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(list(map(len, ids)), pa.int64()),
+                 pa.array([crc32(piece.tobytes()) for piece in ids], pa.int64()), *batch.columns[4:]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+    found = packing.packed(_table(spark, data_dir, "documents"), packing.tokenizer_bytes(tokenizer))
+    return found.mapInArrow(checked, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                     "sequence_id long, offset long")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates along the four leading principal components.
+
+    Vectors are compared in steps of 1/256. ``deviation`` is null where it exceeds a long.
+    """
+    vectors = topk.quantised(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    return whitening.whitened(vectors, components=4).select(
+        F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", "explained", "identity_error")
