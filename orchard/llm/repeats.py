@@ -15,6 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -252,21 +253,26 @@ _RESULT = "doc_id: long, units: long, removed: array<struct<start: long, length:
 
 
 def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
-    """Cut the passages of one kind out of all documents."""
+    """Cut the passages of one kind out of all documents.
+
+    Texts are shuffled once, by document: the windows are sent from there, and their
+    answers come back to there.
+    """
     folder = run_dir(docs.sparkSession, "repeats")
     buckets = bucket_count(docs)
+    key = ["doc_id", "version"]
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
                         F.col("text").cast("binary").alias("text"))
-    anchors = kind.shared(texts.where("doc_id is not null"), folder, buckets)
-    joined = texts.join(anchors, ["doc_id", "version"], "left").withColumn("known", F.lit(None).cast(MARKS))
+    named = texts.where("doc_id is not null").withColumn("marks", F.lit(None).cast(MARKS))
+    joined = texts.join(write_table(kind.shared(named.drop("marks"), folder, buckets), f"{folder}/anchors"), key, "left")
     if kind.stretches:
-        sent = send(texts.where("doc_id is not null").withColumn("marks", F.lit(None).cast(MARKS)),
-                    kind.stretches, 8, buckets)
-        known = answered(sent, _known_stretches, 8, buckets).withColumnRenamed("marks", "known")
-        joined = joined.drop("known").join(known, ["doc_id", "version"], "left")
+        known = answered(send(named, kind.stretches, 8, buckets), _known_stretches, 8, buckets)
+        joined = joined.join(write_table(known.withColumnRenamed("marks", "known"), f"{folder}/stretches"), key, "left")
+    else:
+        joined = joined.withColumn("known", F.lit(None).cast(MARKS))
     none = np.zeros(0, bool)
 
-    def result(row_id: pa.Array, text: bytes | None, shared: np.ndarray, known: np.ndarray, gone: np.ndarray) -> dict:
+    def result(row_id: pa.Scalar, text: bytes | None, shared: np.ndarray, known: np.ndarray, gone: np.ndarray) -> dict:
         units, hit, kept = kind.cut(text or b"", shared, known, gone)
         edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
         return {"doc_id": row_id.as_py(), "units": units,
@@ -276,24 +282,6 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     schema = pa.schema([("doc_id", pa.int64()), ("units", pa.int64()), ("removed", spans), ("kept", pa.binary())])
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish texts without a shared anchor, and hand on the others as they are."""
-        for batch in batches:
-            for part in slices(batch, 2):
-                free = part.column(3).is_null().to_pylist()
-                done = [result(i, t.as_py(), none, none, none) if f else None
-                        for i, t, f in zip(part.column(0), part.column(2), free)]
-                text = pa.array([None if f else t.as_py() for t, f in zip(part.column(2), free)], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), text, part.column(3), part.column(4), pa.array(done, pa.struct(schema))],
-                    ["doc_id", "version", "text", "marks", "known", "done"])
-
-    looked = write_table(joined.select("doc_id", "version", "text", "marks", "known").mapInArrow(
-        settle, f"doc_id: long, version: long, text: binary, marks: {MARKS}, known: {MARKS}, done: struct<{_RESULT}>"),
-        f"{folder}/looked")
-    finished = looked.where("done is not null").select("done.*")
-    open_texts = looked.where("done is null").drop("done")
-
     def answers(texts: pa.Array, marks: list, known: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """What is known of the anchors and of the stretches of each text."""
         shared = [marked_hashes(h, m, kind.anchor_buckets or buckets) for h, m in zip(_each(texts, kind.anchors), marks)]
@@ -302,25 +290,35 @@ def _without(docs: DataFrame, kind: Passages, digest: bool) -> DataFrame:
         return shared, [marked_hashes(h, m, buckets) for h, m in zip(_each(texts, kind.stretches), known)]
 
     def windows(texts: pa.Array, marks: list) -> tuple[np.ndarray, np.ndarray]:
-        return kind.windows(texts, *answers(texts, *([m[name] for m in marks] for name in ("marks", "known"))))
-
-    sent = send(open_texts.withColumn("marks", F.struct("marks", "known")), windows, 8, buckets)
+        """Those of the texts with a shared anchor."""
+        own = [i for i, m in enumerate(marks) if m["marks"]]
+        if not own:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        texts = texts.take(pa.array(own))
+        owners, hashes = kind.windows(texts, *answers(texts, *([marks[i][name] for i in own] for name in ("marks", "known"))))
+        return np.array(own)[owners], hashes
+
+    sent = send(joined.withColumn("marks", F.struct("marks", "known")), windows, 8, buckets)
     found = answered(sent, kind.window_judge, 8, buckets)
-    judged = open_texts.join(found.withColumnRenamed("marks", "gone"), ["doc_id", "version"], "left")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                row_ids, texts, *marks = part.columns
-                shared, known = answers(texts, marks[0].to_pylist(), marks[1].to_pylist())
-                owners, hashes = kind.windows(texts, shared, known)
-                own = np.split(hashes, np.searchsorted(owners, np.arange(1, part.num_rows)))
-                gone = [marked_hashes(h, m, buckets) for h, m in zip(own, marks[2].to_pylist())]
-                yield pa.RecordBatch.from_pylist(
-                    [result(i, text.as_py(), *of_text) for i, text, *of_text in zip(row_ids, texts, shared, known, gone)],
-                    schema)
-
-    return finished.unionByName(judged.select("doc_id", "text", "marks", "known", "gone").mapInArrow(finish, _RESULT))
+                free = part.column(2).is_null()
+                whole, rest = part.filter(free), part.filter(pa.compute.invert(free))
+                rows = [result(i, text.as_py(), none, none, none) for i, text in zip(whole.column(0), whole.column(1))]
+                if rest.num_rows:
+                    row_ids, texts, *marks = rest.columns
+                    shared, known = answers(texts, marks[0].to_pylist(), marks[1].to_pylist())
+                    owners, hashes = kind.windows(texts, shared, known)
+                    own = np.split(hashes, np.searchsorted(owners, np.arange(1, rest.num_rows)))
+                    gone = [marked_hashes(h, m, buckets) for h, m in zip(own, marks[2].to_pylist())]
+                    rows += [result(i, text.as_py(), *of_text)
+                             for i, text, *of_text in zip(row_ids, texts, shared, known, gone)]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    judged = joined.join(found.withColumnRenamed("marks", "gone"), key, "left")
+    return judged.select("doc_id", "text", "marks", "known", "gone").mapInArrow(finish, _RESULT)
 
 
 def without_repeated_words(docs: DataFrame, window: int = 13, digest: bool = False) -> DataFrame:
