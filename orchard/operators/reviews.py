@@ -11,9 +11,14 @@ holds a large share of all reviews).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import run_dir
+from orchard.sources.sinks import write_table
+
 DEFAULT_CITY = "Palo Alto, CA"
 
 
@@ -140,3 +145,50 @@ def most_active_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     return (reviews.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_stars"))
             .orderBy(F.desc("review_count"), F.asc("user_id")).limit(k))
+
+
+def reviewed_together(reviews: DataFrame, n: int = 10, busy: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """Per business, the ``n`` others that share the most reviewers with it: ``business_id, rank,
+    other_id, shared_reviewers`` (ties to the smaller other id).
+
+    Reviewers of more than ``busy`` businesses (default: the square root of the number of reviewer
+    and business pairs, so that there are at most as many of them) don't list the pairs of their
+    businesses. Businesses with the same busy reviewers form a group instead: groups are
+    compared with each other, and of each only the first ``n + 1`` ids can be among anyone's best.
+    A pair that shares other reviewers too is also found through those, and then counts both.
+    """
+    work = work_dir.rstrip("/") if work_dir else run_dir(reviews.sparkSession, "reviewed_together")
+    pairs = write_table(reviews.select("business_id", "user_id").dropna().distinct(), f"{work}/pairs")
+    if busy is None:
+        busy = max(1, math.isqrt(pairs.count()))
+    reviewers = pairs.groupBy("user_id").agg(F.count("*").alias("businesses"))
+    known = pairs.join(reviewers, "user_id")
+    few = known.where(F.col("businesses") <= busy).select("user_id", "business_id")
+    sets = write_table(known.where(F.col("businesses") > busy).groupBy("business_id")
+                       .agg(F.sort_array(F.collect_set("user_id")).alias("busy")), f"{work}/busy")
+
+    first = Window.partitionBy("busy").orderBy("business_id")
+    members = sets.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n + 1)
+    groups = members.groupBy("busy").agg(F.min("business_id").alias("group"))
+    reached = groups.select("group", F.explode("busy").alias("user_id"))
+    shared = (reached.join(reached.withColumnRenamed("group", "other"), "user_id")
+              .groupBy("group", "other").agg(F.count("*").alias("shared")))
+    named = members.join(groups, "busy").select(F.col("group").alias("other"), F.col("business_id").alias("other_id"))
+    best = Window.partitionBy("group").orderBy(F.desc("shared"), "other_id")
+    lists = (shared.join(named, "other").withColumn("place", F.row_number().over(best))
+             .where(F.col("place") <= n + 1).select("group", "other_id", "shared"))
+    by_busy = (sets.join(groups, "busy").select("business_id", "group").join(lists, "group")
+               .where(F.col("business_id") != F.col("other_id")).select("business_id", "other_id", "shared"))
+
+    found = (few.join(few.withColumnRenamed("business_id", "other_id"), "user_id")
+             .where(F.col("business_id") != F.col("other_id"))
+             .groupBy("business_id", "other_id").agg(F.count("*").alias("few")))
+    both = (found.join(sets, "business_id", "left")
+            .join(sets.select(F.col("business_id").alias("other_id"), F.col("busy").alias("others")), "other_id", "left"))
+    common = F.coalesce(F.size(F.array_intersect("busy", "others")), F.lit(0))
+    by_few = both.select("business_id", "other_id", (F.col("few") + F.greatest(common, F.lit(0))).alias("shared"))
+
+    order = Window.partitionBy("business_id").orderBy(F.desc("shared_reviewers"), "other_id")
+    return (by_few.unionByName(by_busy).groupBy("business_id", "other_id").agg(F.max("shared").alias("shared_reviewers"))
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= n).select("business_id", "rank", "other_id", "shared_reviewers"))

@@ -84,6 +84,11 @@ def most_active_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return ops.most_active_reviewers(read_table(spark, data_dir, "reviews"), k=k)
 
 
+def businesses_reviewed_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each business, the ``n`` others with the most reviewers in common."""
+    return ops.reviewed_together(read_table(spark, data_dir, "reviews"), n)
+
+
 # Reference SQL for the jobs above (DuckDB dialect, default parameters).
 
 _RECORD = "concat_ws('::', business_id, address, categories)"
@@ -175,3 +180,13 @@ FROM reviews GROUP BY user_id ORDER BY review_count DESC, user_id LIMIT 10
 CITY_REVIEWER_PROFILES_SQL = f"""
 SELECT user_id, count(*) AS review_count, avg(stars) AS avg_stars FROM ({RATINGS_IN_CITY_SQL}) GROUP BY user_id
 """
+
+BUSINESSES_REVIEWED_TOGETHER_SQL = """
+WITH pairs AS (SELECT DISTINCT business_id, user_id FROM reviews)
+SELECT a.business_id,
+       CAST(row_number() OVER (PARTITION BY a.business_id ORDER BY count(*) DESC, b.business_id) AS INTEGER) AS rank,
+       b.business_id AS other_id, count(*) AS shared_reviewers
+FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.business_id <> b.business_id
+GROUP BY a.business_id, b.business_id
+QUALIFY rank <= 10
+"""

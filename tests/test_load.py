@@ -1,10 +1,16 @@
-"""Loading of text files, with lines written by hand."""
+"""Loading of text files and of a feed of JSON lines, with lines written by hand."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+
 import pytest
 
 from orchard.plans import load
+from orchard.sources.feed import parsed_posts
+from orchard.streaming.posts import load_json_posts
 
 #: Made-up lines in every layout.
 LINES = {"adjacency": "1\t2,3\n\n2\t\n3\n", "profiles": "1,Ann,,5 Elm St,Reno,NV,01234,1/2/1990\n",
@@ -53,3 +59,41 @@ def test_labelled_text(spark, tmp_path):
     (tmp_path / "in/set_id=2/sample=test/more.txt").write_text("4,five,no\n")
     with pytest.raises(Exception, match="4,five,no"):
         load.load_labelled_text(spark, str(tmp_path / "in"), str(tmp_path / "again"))
+
+
+#: Lines made up for these tests, and the id of the post that each one holds.
+FEED = {
+    '{"id": 5}': 5, ' {"id": 9007199254740993123, "extra": [1]} ': 9007199254740993123, '{"id": 6, "user": 7}': 6,
+    '{"id": 7, "text": "a } b"': None, '{"id": 8}}': None, '{"id": 8}{"id": 9}': None, '{"id": 8}, {"id": 9}': None,
+    '[{"id": 8}]': None, '{"id": null}': None, '{"text": "no id"}': None, "": None, "null": None}
+
+
+def test_only_whole_objects_with_an_id_are_posts(spark):
+    found = parsed_posts(spark.createDataFrame([(line,) for line in FEED], "line string")).collect()
+    assert {r["line"]: r["post"] and r["post"]["post_id"] for r in found} == FEED
+
+
+def test_json_fields_keep_their_content(spark):
+    text = 'Two\nlines, "quotes", \U0001f426 and  spaces '
+    line = json.dumps({"id": 1, "created_at": "2026-03-02T10:00:00.123456Z", "user": {"id": 4}, "lang": "en", "text": text})
+    post, = [r["post"] for r in parsed_posts(spark.createDataFrame([(line,)], "line string")).collect()]
+    assert tuple(post) == (1, dt.datetime(2026, 3, 2, 10, 0, 0, 123456), None, 4, "en", text)
+
+
+def test_restart_between_both_writes_loses_and_repeats_nothing(spark, scratch):
+    lines = list(FEED)
+    for i, part in enumerate((lines[:6], lines[6:])):
+        spark.createDataFrame([(line,) for line in part], "value string").coalesce(1).write.text(f"{scratch}/in/{i}")
+    os.mkdir(f"{scratch}/out")
+    blocked = f"{scratch}/out/broken"
+    with open(blocked, "w"):
+        pass  # a file in the place of the folder for broken lines, so that only the posts can be written
+    run = lambda: load_json_posts(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        run()
+    assert os.listdir(f"{scratch}/out/posts") == ["batch_id=0"]
+    os.remove(blocked)
+    for _ in range(2):
+        assert sorted(r["post_id"] for r in run().collect()) == sorted(filter(None, FEED.values()))
+        broken = [r["value"] for r in spark.read.text(blocked).collect()]
+        assert sorted(broken) == sorted(line for line, post in FEED.items() if not post)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from conftest import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ CASES = [
     ("city_top_rated_businesses", jobs.CITY_TOP_RATED_BUSINESSES_SQL),
     ("category_review_counts", jobs.CATEGORY_REVIEW_COUNTS_SQL),
     ("most_active_reviewers", jobs.MOST_ACTIVE_REVIEWERS_SQL),
+    ("businesses_reviewed_together", jobs.BUSINESSES_REVIEWED_TOGETHER_SQL),
 ]
 
 
@@ -89,3 +92,18 @@ def test_text_export_round_trip(spark, small, scratch):
 def test_city_reviewers_count_rows_once_per_record(small):
     rows = sorted(tuple(r) for r in ops.city_reviewer_profiles(*small).collect())
     assert rows == [("u1", 2, 5.0), ("u2", 1, 2.0)]
+
+
+@pytest.mark.parametrize("busy", [None, 0, 3, 20])
+def test_reviewed_together_equals_all_pairs(spark, busy):
+    draw = random.Random(3)
+    reviewers = {b: {f"u{draw.randint(0, 60)}" for _ in range(draw.randint(1, 6))} for b in (f"b{i:02}" for i in range(50))}
+    for i, users in enumerate(reviewers.values()):  # reviewers of nearly everything, and a business that all review
+        users |= {name for name, skipped in (("hub1", 9), ("hub2", 2)) if i % skipped}
+    reviewers["b07"] |= {f"u{i}" for i in range(61)}
+    rows = [(f"r{i}", u, b, None) for b, users in reviewers.items() for u in users for i in range(2)] + [("r", "u999", "alone", 1.0)]
+    found = ops.reviewed_together(spark.createDataFrame(rows, SCHEMAS["reviews"]), n=4, busy=busy)
+    shared = {b: sorted((-len(users & others), o) for o, others in reviewers.items() if o != b and users & others)[:4]
+              for b, users in reviewers.items()}
+    assert {tuple(r) for r in found.collect()} == {
+        (b, i + 1, o, -count) for b, best in shared.items() for i, (count, o) in enumerate(best)}
