@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.operators import communities
 from orchard.operators import graph as ops
 from orchard.plans.common import output_dir, store
 from orchard.sources.sinks import write_delimited, write_lines
@@ -85,6 +86,11 @@ def friend_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return ops.friend_suggestions(_adjacency(spark, data_dir), n)
 
 
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every user, with many friendships inside and few between them."""
+    return communities.friend_communities(_adjacency(spark, data_dir))
+
+
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.friend_edges(_adjacency(spark, data_dir))
 
