@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import run_dir
+from orchard.sources.sinks import write_table
+
 
 def fit_clusters(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42) -> KMeansModel:
     """Euclidean k-means on the unscaled vectors.
@@ -68,7 +74,11 @@ def genre_mix(assigned: DataFrame, movies: DataFrame) -> DataFrame:
 
 def cluster_cost(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42) -> DataFrame:
     """Per non-empty cluster: member count and sum of squared distances to the members' mean."""
-    assigned = cluster_assignments(vectors, k, max_iter, seed)
+    return grouping_cost(cluster_assignments(vectors, k, max_iter, seed), vectors)
+
+
+def grouping_cost(assigned: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The same for a given grouping (``item_id`` and ``cluster``)."""
     cells = assigned.join(vectors, "item_id").select(
         "item_id", "cluster", F.posexplode("features").alias("dim", "x"))
     means = cells.groupBy("cluster", "dim").agg(F.avg("x").alias("mean"))
@@ -76,3 +86,28 @@ def cluster_cost(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int
             .groupBy("cluster").agg(F.sum((F.col("x") - F.col("mean")) ** 2).alias("cost")))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_items"))
     return sizes.join(cost, "cluster").select("cluster", "n_items", "cost")
+
+
+def compare_cluster_counts(vectors: DataFrame, counts: Sequence[int] = (2, 5, 10, 20, 40), max_iter: int = 100,
+                           seed: int = 42, work_dir: str | None = None) -> DataFrame:
+    """Cost and silhouette of a k-means grouping for every k that doesn't exceed the number of items.
+
+    ``k, n_clusters`` (those with members)``, cost`` (sum of squared distances to the members'
+    means)``, silhouette``. The silhouette compares an item's mean squared distances to its own and
+    to the next cluster. They follow from each cluster's sums, so no pairs of items are
+    compared. It is null when there is only one cluster.
+    """
+    spark = vectors.sparkSession
+    work = work_dir.rstrip("/") if work_dir else run_dir(spark, "cluster_counts")
+    items = vectors.count()
+    measure = ClusteringEvaluator(predictionCol="cluster", featuresCol="features", distanceMeasure="squaredEuclidean")
+    rows = []
+    for k in counts:
+        if k > items:
+            continue
+        assigned = write_table(cluster_assignments(vectors, k, max_iter, seed), f"{work}/{k}")
+        found = grouping_cost(assigned, vectors).agg(F.count("*"), F.sum("cost")).first()
+        points = assigned.join(vectors, "item_id").select(
+            F.col("cluster").cast("double").alias("cluster"), array_to_vector("features").alias("features"))
+        rows.append((k, *found, measure.evaluate(points) if found[0] > 1 else None))
+    return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette double")

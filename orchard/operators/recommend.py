@@ -8,11 +8,16 @@ other and keeps a bounded top-n per block.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.operators.ratings import split_ratings
+from orchard.operators.ratings import RATING_COLUMNS, split_ratings, uniform_draw
+from orchard.session import run_dir
+from orchard.sources.sinks import write_table
 
 
 def _mirrored(rows: DataFrame) -> DataFrame:
@@ -74,3 +79,40 @@ def recommend_items(model: ALSModel, n: int = 10) -> DataFrame:
 def recommend_users(model: ALSModel, n: int = 10) -> DataFrame:
     """Top n users per trained item."""
     return _ranked(model.recommendForAllItems(n), "item_id", "user_id", n)
+
+
+def tune_recommender(ratings: DataFrame, ranks: Sequence[int] = (5, 10, 20), regs: Sequence[float] = (0.01, 0.05, 0.1),
+                     max_iter: int = 5, seed: int = 42, work_dir: str | None = None) -> DataFrame:
+    """Errors of a model for each ``rank`` and ``reg``, and which of them to use.
+
+    Rows are split 60/20/20 into train, validation and test by a hash of their values. Models are
+    fitted on train rows and compared by ``validation_rmse``, over the ``n_scored`` validation rows
+    whose user and item were trained on; ``baseline_rmse`` is the error there of always predicting the
+    mean. The model with the smallest error is ``chosen`` (ties to the smaller rank, then the larger
+    reg). Only its ``test_rmse`` is measured, after the choice, so test rows can't affect it. Errors
+    are null where there is nothing to score; without train rows the result is empty.
+    """
+    spark = ratings.sparkSession
+    work = work_dir.rstrip("/") if work_dir else run_dir(spark, "tune_recommender")
+    draw = uniform_draw(RATING_COLUMNS, seed)
+    side = F.when(draw < 0.6, "train").when(draw < 0.8, "validation").otherwise("test")
+    split = write_table(ratings.select(*RATING_COLUMNS, side.alias("side")), f"{work}/split")
+    train, validation, test = (split.where(F.col("side") == name).drop("side") for name in ("train", "validation", "test"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return spark.createDataFrame([], _TUNED)
+
+    def errors(model: ALSModel, rows: DataFrame) -> tuple[float | None, int, float | None]:
+        off = lambda guess: F.sqrt(F.avg((F.col("rating") - guess)**2))
+        return tuple(predict_ratings(model, rows).agg(off(F.col("prediction")), F.count("*"), off(F.lit(mean))).first())
+
+    models = {(rank, reg): fit_recommender(train, rank, max_iter, reg, seed) for rank in ranks for reg in regs}
+    found = {key: errors(model, validation) for key, model in models.items()}
+    chosen = min(found, key=lambda key: (math.inf if found[key][0] is None else found[key][0], key[0], -key[1]))
+    return spark.createDataFrame(
+        [(*key, *found[key], key == chosen, errors(models[key], test)[0] if key == chosen else None) for key in found],
+        _TUNED)
+
+
+_TUNED = ("rank int, reg double, validation_rmse double, n_scored long, baseline_rmse double, chosen boolean, "
+          "test_rmse double")

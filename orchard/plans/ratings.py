@@ -83,6 +83,16 @@ def cluster_cost(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42
     return clustering.cluster_cost(read_table(spark, data_dir, "item_vectors"), k=k, seed=seed)
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Cost and silhouette of item groupings with 2 to 40 clusters, to choose how many to use."""
+    return clustering.compare_cluster_counts(read_table(spark, data_dir, "item_vectors"), seed=seed)
+
+
+def tune_recommender(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The recommender's errors for several ranks and regularisations, and the best of them."""
+    return recommend.tune_recommender(read_table(spark, data_dir, "ratings"), seed=seed)
+
+
 # Reference SQL ---------------------------------------------------------------
 
 _LATEST = """

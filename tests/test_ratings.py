@@ -130,3 +130,42 @@ def test_genre_totals_do_not_depend_on_the_grouping(spark, sf001):
         SELECT genre, count(*) FROM (
           SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre
           FROM movies WHERE item_id IN (SELECT item_id FROM item_vectors)) WHERE genre <> '' GROUP BY genre"""))
+
+
+def test_silhouettes_equal_those_of_all_pairs(spark, scratch):
+    draw = np.random.default_rng(6)
+    points = np.concatenate([draw.normal(c, 1, (12, 3)) for c in (0, 6, 12)] + [[[90.0, 0, 0]]])
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "item_id long, features array<double>")
+    found = clustering.compare_cluster_counts(vectors, (2, 4, 99), work_dir=scratch).collect()
+    assert [r["k"] for r in found] == [2, 4]
+    for row in found:
+        group = np.array([r["cluster"] for r in spark.read.parquet(f"{scratch}/{row['k']}").orderBy("item_id").collect()])
+        apart = ((points[:, None] - points[None])**2).sum(2)
+        values = []
+        for i, own in enumerate(group):
+            others = [apart[i, group == c].mean() for c in set(group) - {own}]
+            a = apart[i, group == own].sum() / max(1, (group == own).sum() - 1)
+            values.append((min(others) - a) / max(a, min(others)) if (group == own).sum() > 1 else 0)
+        assert abs(row["silhouette"] - np.mean(values)) < 1e-9
+        cost = sum(((points[group == c] - points[group == c].mean(0))**2).sum() for c in set(group))
+        assert abs(row["cost"] - cost) < 1e-6 and row["n_clusters"] == len(set(group))
+
+
+def test_equal_items_form_one_cluster(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(3)], "item_id long, features array<double>")
+    assert [tuple(r) for r in clustering.compare_cluster_counts(vectors).collect()] == [(2, 1, 0.0, None)]
+
+
+def test_test_rows_never_affect_the_chosen_model(spark, sf0001):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    grid = {"ranks": (2, 4), "regs": (0.05, 0.2)}
+    rows = recommend.tune_recommender(ratings, **grid).collect()
+    assert len(rows) == 4 and len({(r["n_scored"], r["baseline_rmse"]) for r in rows}) == 1
+    best, = [r for r in rows if r["chosen"]]
+    assert best["validation_rmse"] == min(r["validation_rmse"] for r in rows) and best["test_rmse"] > 0
+    assert all(r["chosen"] or r["test_rmse"] is None for r in rows)
+    kept = ratings.where(ops.uniform_draw(ops.RATING_COLUMNS, 42) < 0.8)
+    again = recommend.tune_recommender(kept, **grid).collect()
+    error = lambda rows: [(r["rank"], r["reg"], round(r["validation_rmse"], 6), r["chosen"]) for r in rows]
+    assert error(again) == error(rows)
+    assert {r["test_rmse"] for r in again} == {None}
