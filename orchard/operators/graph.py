@@ -286,15 +286,20 @@ def one_sided_friendships(adjacency: DataFrame) -> DataFrame:
 def triangle_count(adjacency: DataFrame) -> DataFrame:
     """Number of triangles and of undirected edges.
 
-    Every triangle is counted once per edge by the common-neighbour probe, so the sum
-    over edges is three times the triangle count.
+    Every edge is listed at its user with fewer friends, so that a hub lists next to none and
+    nobody more than the square root of twice the edges. Two edges listed at the same user are a
+    triangle if a third one joins their other ends.
     """
-    undirected = adjacency_from_edges(adjacency).withColumn("n_friends", F.size("friends"))
-    edges = pairs_with(undirected, ["n_friends"])
-    common = common_friends(edges, undirected).select(F.lit(1).alias("c"), F.lit(0).alias("e"))
-    marks = common.unionByName(edges.select(F.lit(0).alias("c"), F.lit(1).alias("e")))
-    return marks.agg((F.sum("c") / 3).cast("long").alias("triangles"),
-                     F.sum("e").cast("long").alias("edges"))
+    edges = friend_edges(adjacency).select("user_a", "user_b")
+    degrees = edges.select(F.explode(F.array("user_a", "user_b")).alias("user")).groupBy("user").agg(F.count("*").alias("n"))
+    known = edges.join(degrees.toDF("user_a", "n_a"), "user_a").join(degrees.toDF("user_b", "n_b"), "user_b")
+    fewer = F.col("n_a") <= F.col("n_b")  # user_a is the smaller id
+    listed = known.select(F.when(fewer, F.col("user_a")).otherwise(F.col("user_b")).alias("user"),
+                          F.when(fewer, F.col("user_b")).otherwise(F.col("user_a")).alias("end"))
+    ends = listed.toDF("user", "user_a").join(listed.toDF("user", "user_b"), "user").where("user_a < user_b")
+    closed = ends.join(edges, ["user_a", "user_b"]).select(F.lit(1).alias("c"), F.lit(0).alias("e"))
+    marks = closed.unionByName(edges.select(F.lit(0).alias("c"), F.lit(1).alias("e")))
+    return marks.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("triangles"), F.sum("e").cast("long").alias("edges"))
 
 
 def degree_distribution(adjacency: DataFrame) -> DataFrame:
