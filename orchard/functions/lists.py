@@ -10,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def non_null_ids(ids: Column) -> Column:
-    """The list without null elements (a null list stays null)."""
-    return F.filter(ids, lambda x: x.isNotNull())
-
-
 def clean_friends(friends: Column, user_id: Column) -> Column:
     """A friend list as an ascending set: repeats, nulls and the user's own id removed.
 

@@ -86,11 +86,6 @@ def pairs_with(users: DataFrame, attrs: Sequence[str] = ()) -> DataFrame:
     return joined.groupBy(*keys).agg(*picks)
 
 
-def friend_pairs(adjacency: DataFrame) -> DataFrame:
-    """Listed friend pairs with both cleaned-list sizes: ``user_a, user_b, n_friends_a, n_friends_b``."""
-    return pairs_with(users_with_lists(adjacency), ["n_friends"])
-
-
 def _orient(pairs: DataFrame, size_a: str, size_b: str) -> DataFrame:
     """Add ``s`` (the endpoint with the shorter list) and ``l`` (the other)."""
     a_small = F.col(size_a) <= F.col(size_b)

@@ -82,7 +82,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Raises an ``AnalysisException`` when the input does not exist.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
