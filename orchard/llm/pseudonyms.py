@@ -45,10 +45,19 @@ _NUMBERS = re.compile(r"""
   | (?P<phone>(?:(?<![\d+])\+\d{1,3}[\ .-]?(?:\(\d{1,5}\)[\ .-]?)?\d{2,12}  # after a country code,
             |\(\d{2,5}\)[\ .-]?\d{2,9}|(?<![\d(.,])0\d{1,4}[\ .-]\d{2,9})     # or an area code,
              (?:[\ .-]\d{2,9}){0,4}(?!\d)                                    # groups may be long
-            |(?<![\d(])\d{2,4}(?:[\ .-]\d{2,4}){2,4}(?!\d))
+            |(?<![\d(])(?<!\d[.,-])[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![.,-]?\d))
+  | (?P<called>(?<![\d(])(?:\d{3}\ \d{3}\ \d{4}|\d{2,5}(?:[\ .-]\d{2,9}){1,4})(?!\d))
 """, re.VERBOSE | re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})*)(?=\.[A-Za-z]{2,24}\b)")
-_PASSWORD = re.compile(r"(?i)\b(?:password|passwd|pwd)\s?[=:]\s?(?P<password>[^\s\"']{4,128})")
+_PASSWORD = re.compile(r"(?i)\b(?:password|passwd|pwd)\s?[=:]\s?(?P<password>[^\s\"']{4,})")
+
+#: What stands before digits that are a telephone number, though nothing in them says so.
+_CALL = re.compile(r"""(?i)\b(?:(?:tele|smart)?phone|tel|telefon|tél|téléphone|teléfono|mobile?|móvil|portable|handy
+    |cell|fax|call|ring|dial|text|sms|whatsapp|rufnummer|appelez|llame|llamar)
+    (?:\W{1,3}(?:me|us|him|her|them|at|on|or|now|is|number|no|nr|unter|au|al))*\W{1,3}$""", re.VERBOSE)
+
+#: Characters that are permuted at once; more would exceed what the network mixes.
+_PIECE = 64
 
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
@@ -75,7 +84,17 @@ def _noise(value: int, turn: int, key: bytes, kind: str) -> int:
 
 
 def swapped_characters(text: str, key: bytes, kind: str) -> str:
-    """Permute letters and digits within their alphabets; other characters stay."""
+    """Permute letters and digits within their alphabets; other characters stay.
+
+    In a long text, how a piece is permuted depends on all that stands before it.
+    """
+    if len(text) > _PIECE:
+        out, before = [], blake2b(key=key, digest_size=16)
+        for at in range(0, len(text), _PIECE):
+            piece = text[at:at + _PIECE]
+            out.append(swapped_characters(piece, key, f"{kind}{before.hexdigest() if at else ''}/"))
+            before.update(piece.encode())
+        return "".join(out)
     places = [(i, _ALPHABET[c]) for i, c in enumerate(text) if c in _ALPHABET]
     size = prod(len(alphabet) for _, alphabet in places)
     value = 0
@@ -216,8 +235,11 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
             if any(a < at and start < b for a, b, *_ in spans):
                 continue
             value = found[kind]
-            new = pseudonym(kind, value, key)
-            while new is None and kind in _OPEN_ENDED and (shorter := re.match(r".*(?=[ .-])", value)):
+            valid = True
+            if kind == "called":
+                kind, valid = "phone", bool(_CALL.search(text, max(0, start - 40), start))
+            new = pseudonym(kind, value, key) if valid else None
+            while valid and new is None and kind in _OPEN_ENDED and (shorter := re.match(r".*(?=[ .-])", value)):
                 value = shorter.group()
                 new = pseudonym(kind, value, key)
             at = start + len(value)
@@ -243,7 +265,8 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     Reads ``doc_id`` and ``text`` and ignores other columns; returns ``doc_id``, ``text`` and
     ``replaced``, the kind, start and length (in characters) of every pseudonym. Replaced
     are e-mail addresses but for their last label, card numbers (Luhn), IBANs (mod 97),
-    US social security numbers, telephone numbers, IPv4 addresses, dates of the years 1900
+    US social security numbers, telephone numbers (those with a country or area code, grouped
+    like 555-123-4567, or after a word like "call"), IPv4 addresses, dates of the years 1900
     to 2099, access keys and passwords. A null text stays null and an empty one empty, each
     without pseudonyms; repeated rows give repeated results.
     """

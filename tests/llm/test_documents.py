@@ -54,8 +54,25 @@ def test_long_phone_groups_and_words_after_values():
             text, marks = pseudonyms.pseudonymise(f"Call or pay {value}{after}", KEY)
             assert (text, [m["kind"] for m in marks]) == (f"Call or pay {new}{after}", [kind])
     assert pseudonyms.pseudonymise("030 12345678 2024 1999", KEY)[1][0]["kind"] == "phone"
-    for text in ("0.12345678901", "in 2019 1234567 people", "12345678901"):
+    for text in ("0.12345678901", "in 2019 1234567 people", "12345678901", "2019 2020 2021", "100 200 300 400",
+                 "1.234.567.890", "10.12.14.2020", "sizes 256 512 1024", "recall 2019 2020 2021"):
         assert pseudonyms.pseudonymise(text, KEY) == (text, [])
+    for before in ("call me at ", "Tel.: ", "Phone number: ", "Fax "):
+        for value in ("612 345 678", "555 234 5678", "20 7946 0958"):
+            text, marks = pseudonyms.pseudonymise(f"{before}{value} 2019", KEY)
+            assert marks[0]["kind"] == "phone" and value not in text
+
+
+def test_long_passwords_are_replaced_to_their_end():
+    # The password is invented for the test.
+    password = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    text, marks = pseudonyms.pseudonymise(f"password={password} end", KEY)
+    new = text[9:-4]
+    assert marks == [{"kind": "password", "start": 9, "length": len(password)}] and text.endswith(" end")
+    for at in range(0, len(password), 20):
+        assert new[at:at + 20] != password[at:at + 20]
+    other = pseudonyms.pseudonymise(f"password=b{password[1:]}", KEY)[0][9:]
+    assert sum(a == b for a, b in zip(new, other)) < len(password) / 10
 
 
 def test_giant_texts_get_the_ids_of_the_whole_model(spark):
