@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ WORD_BYTES = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isal
 #: Bits of the table that tells most seeds of a document apart from those of the benchmark.
 _TABLE_BITS = 22
 
+#: Pairs of words that are looked at together.
+_HITS = 1 << 21
+
 
 @dataclass
 class Seeds:
@@ -80,61 +83,92 @@ def overlap(document: np.ndarray, item: np.ndarray, allowed: float) -> tuple[int
     return (int(same[0]), int(same[-1] - same[0] + 1), len(same)) if len(same) else (0, 0, 0)
 
 
-def passages(texts: pa.Array, index: Seeds, least_words: int, allowed: float) -> list[tuple[int, ...]]:
-    """Benchmark passages: text number, item, first word, number of words, equal words."""
-    found = split_words(texts, WORD_BYTES)
-    words = xxh64(found.text, found.starts, found.ends)
-    starts = found.runs(SPAN)
-    pairs = []
+def alignments(words: np.ndarray, starts: np.ndarray, first: np.ndarray, index: Seeds) -> np.ndarray:
+    """How texts may lie on benchmark items, by equal seeds: rows of text, item and the item's first word.
+
+    ``first`` holds the number of each text's first word. The last column is relative to it, and
+    negative if the item begins before the text.
+    """
+    span = len(words) + len(index.words)
+    keys = np.zeros(0, np.int64)
     for mask in range(len(MASKS)):
         seeds = seed_hashes(words, starts, mask)
         maybe = np.flatnonzero(index.table[seeds >> np.uint64(64 - _TABLE_BITS)])
         low, high = (np.searchsorted(index.seeds, seeds[maybe], side) for side in ("left", "right"))
-        times = high - low
-        which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        pairs.append(np.stack([np.repeat(starts[maybe], times), index.places[which]]))
-    here, there = np.concatenate(pairs, axis=1)
-    text = np.searchsorted(found.first, here, "right") - 1
-    item = np.searchsorted(index.first, there, "right") - 1
-    aligned: dict[tuple[int, int], list[int]] = {}
-    for t, i, shift in np.unique(np.stack([text, item, here - there]), axis=1).T.tolist():
-        aligned.setdefault((t, i), []).append(shift)
+        ends = np.cumsum(high - low)
+        cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, _HITS))
+        for part in np.split(np.arange(len(maybe)), cuts[1:]):  # repetitive texts have very many hits
+            times = high[part] - low[part]
+            which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low[part], times)
+            here, there = np.repeat(starts[maybe[part]], times), index.places[which]
+            text = np.searchsorted(first, here, "right") - 1
+            item = np.searchsorted(index.first, there, "right") - 1
+            place = here - first[text] - there + index.first[item] + len(index.words)
+            keys = np.union1d(keys, (text * len(index.first) + item) * span + place)
+    pair, place = np.divmod(keys, span)
+    return np.stack([*np.divmod(pair, len(index.first)), place - len(index.words)], axis=1)
+
+
+def passages(texts: pa.Array, index: Seeds, least_words: int, allowed: float) -> list[tuple[int, ...]]:
+    """Benchmark passages: text number, item, first word, number of words, equal words."""
+    found = split_words(texts, WORD_BYTES)
+    words = xxh64(found.text, found.starts, found.ends)
+    aligned = alignments(words, found.runs(SPAN), found.first, index)
     out = []
-    for (t, i), shifts in aligned.items():
-        document = words[found.first[t]:found.first[t + 1]]
-        places = [int(index.first[i] + shift - found.first[t]) for shift in shifts]
-        benchmark = index.words[index.first[i]:index.first[i + 1]]
-        out += [(t, i, *passage) for passage in separate_passages(document, benchmark, places, least_words, allowed)]
+    for rows in np.split(aligned, np.flatnonzero(np.diff(aligned[:, :2], axis=0).any(axis=1)) + 1):
+        if len(rows):
+            t, i = rows[0, :2].tolist()
+            document = words[found.first[t]:found.first[t + 1]]
+            benchmark = index.words[index.first[i]:index.first[i + 1]]
+            out += [(t, i, *passage)
+                    for passage in separate_passages(document, benchmark, rows[:, 2], least_words, allowed)]
     return out
 
 
-def separate_passages(document: np.ndarray, item: np.ndarray, places: list[int], least_words: int,
+def equal_words(document: np.ndarray, item: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many words of an item are equal in the document, for each place where it may begin."""
+    counts = [np.zeros(0, np.int64)]
+    for part in np.split(places, range(_HITS // len(item) + 1, len(places), _HITS // len(item) + 1)):
+        at = part[:, None] + np.arange(len(item))
+        inside = (at >= 0) & (at < len(document))
+        counts.append((inside & (document[np.where(inside, at, 0)] == item)).sum(axis=1))
+    return np.concatenate(counts)
+
+
+def separate_passages(document: np.ndarray, item: np.ndarray, places: np.ndarray, least_words: int,
                       allowed: float) -> list[tuple[int, int, int]]:
     """Passages of an item that share no word of the document: first word, words, equal words.
 
     ``places`` says where in the document the item may begin. The passage with the most equal
-    words comes first, then the best one among the remaining words, and so on.
+    words comes first, then the best one among the remaining words, and so on. A range is
+    searched only when no other may give more equal words, and only once all of its words remain,
+    so that a text of few different words takes little time.
     """
+    most = equal_words(document, item, places)
+    # Equal words at most, whether still to be searched, first word, words, place, and the range that it is in.
     waiting: list[tuple[int, ...]] = []
-
-    def search(place: int, low: int, high: int) -> None:
-        at, length, equal = overlap(document[low:high], item[low - place:high - place], allowed)
-        if equal >= least_words:
-            heappush(waiting, (-equal, -length, low + at, place, low, high))
-
-    for place in places:
-        search(place, max(0, place), min(len(document), place + len(item)))
+    for count, place in zip(most.tolist(), places.tolist()):
+        low, high = max(0, place), min(len(document), place + len(item))
+        if count >= least_words:
+            waiting.append((-count, True, low, high - low, place, low, high))
+    heapify(waiting)
     taken = np.zeros(len(document) if waiting else 0, bool)
     out = []
     while waiting:
-        equal, length, at, place, low, high = heappop(waiting)
-        if not taken[at:at - length].any():
-            taken[at:at - length] = True
-            out.append((at, -length, -equal))
+        equal, unsearched, at, length, place, low, high = heappop(waiting)
+        free = not taken[at:at + length].any()
+        if free and unsearched:
+            first, words, same = overlap(document[low:high], item[low - place:high - place], allowed)
+            if same >= least_words:
+                heappush(waiting, (-same, False, low + first, words, place, low, high))
+            continue
+        if free:
+            taken[at:at + length] = True
+            out.append((at, length, -equal))
         edges = np.flatnonzero(np.diff(np.concatenate([[True], taken[low:high], [True]])))
         for start, end in (low + edges.reshape(-1, 2)).tolist():
             if end - start >= least_words:
-                search(place, start, end)
+                heappush(waiting, (max(equal, start - end), True, start, end - start, place, start, end))
     return out
 
 

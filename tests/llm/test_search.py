@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from orchard.llm import decontamination, simhash, topk
@@ -132,6 +133,19 @@ def test_passages_with_many_replaced_words(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 7, 0, 49, 40), (2, 7, 0, 23, 20)]
 
 
+def test_texts_of_one_word_are_searched_in_proportion_to_their_length(monkeypatch):
+    searches = []
+    whole = decontamination.overlap
+    monkeypatch.setattr(decontamination, "overlap", lambda *a: searches.append(1) or whole(*a))
+    items = pa.array([b"0 " * 40], pa.binary())
+    index = decontamination.benchmark_seeds(np.array([1]), items)
+    for words in (4000, 16000):
+        searches.clear()
+        found = decontamination.passages(pa.array([b"0 " * words, b"", b"0 " * 12], pa.binary()), index, 13, 0.2)
+        assert sorted(p[2:] for p in found) == [(at, 40, 40) for at in range(0, words, 40)]
+        assert len(searches) <= words / 10
+
+
 def test_masks_hit_every_pattern_of_replaced_words():
     # Longer passages can be cut into parts of 16 to 31 words, one of which has 80% equal words too.
     for words in range(14, 32):
