@@ -242,17 +242,24 @@ def _encoded_giants(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
     """Encode texts of several chunks: matrices, their products, and the paths of all chunks."""
     rows = rows.withColumn("version", F.xxhash64("text"))
     key = ["doc_id", "version"]
-    text = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
-    size = F.char_length("marked")
-    start = F.col("number") * chunk
     margin = 64  # characters that a chunk sees beyond its cuts
-    chunks = (rows.dropDuplicates(key).withColumn("marked", text)
-              .withColumn("number", F.explode(F.sequence(F.lit(0), ((size - 1) / chunk).cast("int"))))
-              .select(*key, "number", F.least(start, F.lit(margin)).alias("start"),
-                      (F.least(start + chunk, size) - F.greatest(start - margin, F.lit(0))).alias("end"),
-                      F.substring("marked", F.greatest(start - margin, F.lit(0)) + 1,
-                                  F.lit(chunk + 2 * margin)).alias("part"))
-              .repartition(*key, "number"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                text = SPACE + batch.column(2)[row].as_py().replace(" ", SPACE)
+                for number, start in enumerate(range(0, len(text), chunk)):
+                    low, end = max(0, start - margin), min(start + chunk, len(text))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(c.slice(row, 1) for c in batch.columns[:2]), pa.array([number], pa.int32()),
+                         pa.array([start - low], pa.int32()), pa.array([end - low], pa.int32()),
+                         pa.array([text[low:end + margin]])], [*key, "number", "start", "end", "part"])
+
+    # A fixed number of partitions, as chunks are few bytes but much work.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (rows.dropDuplicates(key).select(*key, "text")
+              .mapInArrow(cut, "doc_id long, version long, number int, start int, end int, part string")
+              .repartition(tasks, *key, "number"))
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
