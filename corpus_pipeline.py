@@ -36,6 +36,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of lines that stand in an earlier document."""
     rest = lines.without_repeated_chunks(docs)
+    if "n_chars" not in docs.columns:
+        return rest
     return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -45,22 +47,28 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows with equal ids are told apart, and a row without an id stays only if its whole group
     has none.
     """
-    numbered = docs.withColumn("row_number", F.monotonically_increasing_id())
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
     rows = write_table(numbered, f"{run_dir(spark, 'distinct')}/rows")  # so that the numbers stay the same
-    texts = rows.select(F.col("row_number").alias("doc_id"), "text")
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
     groups = simhash.near_duplicates(texts, shingle_words=4, max_bits=4)
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = (rows.select("row_number", "doc_id").join(groups, "row_number")
-             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_number"))
-    return rows.join(first, "row_number", "left_semi").select(docs.columns)
+    groups = groups.select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = (rows.select("number", "row.doc_id").join(groups, "number")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
+    """Drop documents that repeat a passage of a benchmark item.
+
+    They are told apart by a hash of their text, so rows without an id are judged as well, and
+    of rows with equal ids only those that repeat a passage go.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontamination.benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.benchmark_passages(texts, benchmark).select(F.col("doc_id").alias("hash")).distinct()
+    rows = docs.select(F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
+    return rows.join(leaks, "hash", "left_anti").select("row.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
