@@ -172,6 +172,26 @@ def test_one_row_of_each_group_stays(spark):
     assert set(kept) == {(5, texts["a"]), (5, texts["b"]), (None, texts["c"]), (7, texts["d"])}
 
 
+def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, sf0001):
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    rows = [(1, f"before {item}", 1), (None, f"{item} after", 2), (3, "a clean text", 3), (3, item, 4), (None, None, 5),
+            (6, "", 6)]
+    for clash in ("row_number", "number", "row", "hash", "component_id", "id", "item_id"):
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, {clash} int")
+        kept = corpus_pipeline.unleaked(spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        assert sorted(r[2] for r in kept.collect()) == [3, 5, 6]
+    for clash in ("row_number", "number"):
+        docs = spark.createDataFrame(rows[:4], f"doc_id long, text string, {clash} int")
+        assert {r[2] for r in corpus_pipeline.distinct_documents(spark, docs, sf0001).collect()} <= {1, 2, 3, 4}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0).withColumn("lang", F.lit("en")), sf0001).count() == 0
+    passage = "\n".join(f"line {i} of a passage" for i in range(40))
+    copied = spark.createDataFrame([(1, passage), (2, f"own line\n{passage}"), (3, None)], "doc_id long, text string")
+    left = dict(map(tuple, corpus_pipeline.fresh_lines(spark, copied, sf0001).collect()))
+    assert left[1] == passage and left[3] is None and left[2].startswith("own line") and len(left[2]) < len(passage) / 2
+
+
 def test_corpus_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf0001)
