@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,48 +149,81 @@ def most_active_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.desc("review_count"), F.asc("user_id")).limit(k))
 
 
-def reviewed_together(reviews: DataFrame, n: int = 10, busy: int | None = None, work_dir: str | None = None) -> DataFrame:
+#: Reviewer and business pairs in one part of the businesses. There are up to ``MOST_PARTS`` parts of
+#: at least the first size, and more only where parts would exceed the second.
+SMALL_PART, LARGE_PART, MOST_PARTS = 200_000, 5_000_000, 16
+
+
+def _most_shared(n: int, at_once: int = 4_000_000):
+    """Per business of ``left``, the ``n`` of ``right`` with the most reviewers in common.
+
+    Both hold ``business`` and its ``users``, as numbers. About ``at_once`` common reviewers are
+    counted together, so that memory stays bounded.
+    """
+    def best(row: np.ndarray, other: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        # Most pairs share one reviewer; of these, only a business's first n can be among its best.
+        singles = np.concatenate([[0], np.cumsum(shared == 1)])
+        kept = np.flatnonzero((shared > 1) | (singles[1:] - singles[np.searchsorted(row, row)] <= n))
+        kept = kept[np.lexsort((other[kept], -shared[kept], row[kept]))]
+        return kept[np.arange(len(kept)) - np.searchsorted(row[kept], row[kept]) < n]
+
+    def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"business": [], "other": [], "shared": []}, dtype="int64")]
+        if left.empty or right.empty:
+            return found[0]
+        right = right.sort_values("business")
+        ids, others = left["business"].to_numpy(), right["business"].to_numpy()
+        reviewers = np.concatenate(right["users"].to_numpy())
+        by_user = np.argsort(reviewers, kind="stable")
+        reviewers = reviewers[by_user]
+        reviewed = np.repeat(np.arange(len(others)), right["users"].map(len))[by_user]
+        users = np.concatenate(left["users"].to_numpy())
+        rows = np.repeat(np.arange(len(ids)), left["users"].map(len))
+        first = np.searchsorted(reviewers, users)
+        common = np.searchsorted(reviewers, users, "right") - first
+        batch = np.cumsum(np.bincount(rows, common, len(ids))) // at_once
+        ends = np.searchsorted(rows, np.flatnonzero(np.diff(batch, append=-1)), "right")
+        for a, b in zip([0, *ends], ends):
+            times = common[a:b]
+            places = np.arange(times.sum()) + np.repeat(first[a:b] - np.cumsum(times) + times, times)
+            pairs, shared = np.unique(np.repeat(rows[a:b], times) * len(others) + reviewed[places], return_counts=True)
+            row, other = np.divmod(pairs, len(others))
+            real = ids[row] != others[other]
+            row, other, shared = row[real], other[real], shared[real]
+            top = best(row, other, shared)
+            found.append(pd.DataFrame({"business": ids[row[top]], "other": others[other[top]], "shared": shared[top]}))
+        return pd.concat(found)
+    return count
+
+
+def reviewed_together(reviews: DataFrame, n: int = 10, busy: int | None = None, work_dir: str | None = None,
+                      parts: int | None = None) -> DataFrame:
     """Per business, the ``n`` others that share the most reviewers with it: ``business_id, rank,
     other_id, shared_reviewers`` (ties to the smaller other id).
 
-    Reviewers of more than ``busy`` businesses (default: the square root of the number of reviewer
-    and business pairs, so that there are at most as many of them) don't list the pairs of their
-    businesses. Businesses with the same busy reviewers form a group instead: groups are
-    compared with each other, and of each only the first ``n + 1`` ids can be among anyone's best.
-    A pair that shares other reviewers too is also found through those, and then counts both.
+    Businesses are dealt into ``parts``, and each task compares two parts. It counts common reviewers
+    in memory and returns only each business's best, so the pairs of businesses, whose number
+    grows with the square of a reviewer's businesses, are never shuffled or stored. ``busy`` once set
+    apart the reviewers of many businesses; it is still accepted, but all are now counted alike.
     """
     work = work_dir.rstrip("/") if work_dir else run_dir(reviews.sparkSession, "reviewed_together")
     pairs = write_table(reviews.select("business_id", "user_id").dropna().distinct(), f"{work}/pairs")
-    if busy is None:
-        busy = max(1, math.isqrt(pairs.count()))
-    reviewers = pairs.groupBy("user_id").agg(F.count("*").alias("businesses"))
-    known = pairs.join(reviewers, "user_id")
-    few = known.where(F.col("businesses") <= busy).select("user_id", "business_id")
-    sets = write_table(known.where(F.col("businesses") > busy).groupBy("business_id")
-                       .agg(F.sort_array(F.collect_set("user_id")).alias("busy")), f"{work}/busy")
-
-    first = Window.partitionBy("busy").orderBy("business_id")
-    members = sets.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n + 1)
-    groups = members.groupBy("busy").agg(F.min("business_id").alias("group"))
-    reached = groups.select("group", F.explode("busy").alias("user_id"))
-    shared = (reached.join(reached.withColumnRenamed("group", "other"), "user_id")
-              .groupBy("group", "other").agg(F.count("*").alias("shared")))
-    named = members.join(groups, "busy").select(F.col("group").alias("other"), F.col("business_id").alias("other_id"))
-    best = Window.partitionBy("group").orderBy(F.desc("shared"), "other_id")
-    lists = (shared.join(named, "other").withColumn("place", F.row_number().over(best))
-             .where(F.col("place") <= n + 1).select("group", "other_id", "shared"))
-    by_busy = (sets.join(groups, "busy").select("business_id", "group").join(lists, "group")
-               .where(F.col("business_id") != F.col("other_id")).select("business_id", "other_id", "shared"))
-
-    found = (few.join(few.withColumnRenamed("business_id", "other_id"), "user_id")
-             .where(F.col("business_id") != F.col("other_id"))
-             .groupBy("business_id", "other_id").agg(F.count("*").alias("few")))
-    both = (found.join(sets, "business_id", "left")
-            .join(sets.select(F.col("business_id").alias("other_id"), F.col("busy").alias("others")), "other_id", "left"))
-    common = F.coalesce(F.size(F.array_intersect("busy", "others")), F.lit(0))
-    by_few = both.select("business_id", "other_id", (F.col("few") + F.greatest(common, F.lit(0))).alias("shared"))
-
-    order = Window.partitionBy("business_id").orderBy(F.desc("shared_reviewers"), "other_id")
-    return (by_few.unionByName(by_busy).groupBy("business_id", "other_id").agg(F.max("shared").alias("shared_reviewers"))
-            .withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= n).select("business_id", "rank", "other_id", "shared_reviewers"))
+    if parts is None:
+        size = pairs.count()
+        parts = max(1, min(MOST_PARTS, size // SMALL_PART), math.ceil(size / LARGE_PART))
+    # Numbers take less room than ids; those of businesses have the order of their ids.
+    number = F.monotonically_increasing_id()
+    names = write_table(pairs.select("business_id").distinct().orderBy("business_id")
+                        .withColumn("business", number), f"{work}/businesses")
+    users = write_table(pairs.select("user_id").distinct().withColumn("user", number), f"{work}/users")
+    reviewers = write_table(pairs.join(users, "user_id").join(names, "business_id").groupBy("business")
+                            .agg(F.collect_list("user").alias("users")), f"{work}/reviewers")
+    part, every = F.pmod(F.xxhash64("business"), F.lit(parts)), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    left = reviewers.select(part.cast("int").alias("a"), every.alias("b"), "business", "users")
+    right = reviewers.select(every.alias("a"), part.cast("int").alias("b"), "business", "users")
+    best = (left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))
+            .applyInPandas(_most_shared(n), "business long, other long, shared long"))
+    order = Window.partitionBy("business").orderBy(F.desc("shared"), "other")
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .join(names, "business").join(names.toDF("other_id", "other"), "other")
+            .select("business_id", "rank", "other_id", F.col("shared").alias("shared_reviewers")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from conftest import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
@@ -107,3 +108,22 @@ def test_reviewed_together_equals_all_pairs(spark, busy):
               for b, users in reviewers.items()}
     assert {tuple(r) for r in found.collect()} == {
         (b, i + 1, o, -count) for b, best in shared.items() for i, (count, o) in enumerate(best)}
+
+
+def test_businesses_of_all_parts_are_compared(spark, tmp_path):
+    draw = random.Random(5)
+    rows = sorted({(f"b{draw.randint(0, 40):02}", f"u{draw.randint(0, 30)}") for _ in range(400)})
+    df = spark.createDataFrame([(str(i), u, b, None) for i, (b, u) in enumerate(rows)], SCHEMAS["reviews"])
+    whole, *cut = ([tuple(r) for r in ops.reviewed_together(df, n=3, parts=parts).orderBy("business_id", "rank").collect()]
+                   for parts in (1, 2, 5))
+    assert len(whole) == 41 * 3 and all(found == whole for found in cut)
+
+
+def test_businesses_are_compared_without_listing_their_pairs(spark, tmp_path):
+    # 30 reviewers of the same 400 businesses: 159,600 pairs of businesses, of which 1,200 rows are wanted.
+    rows = [("r", f"u{u}", f"b{b:03}", None) for u in range(30) for b in range(400)]
+    ops.reviewed_together(spark.createDataFrame(rows, SCHEMAS["reviews"]), n=3, work_dir=str(tmp_path))
+    stored = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
+    assert stored == {"pairs": 12000, "businesses": 400, "users": 30, "reviewers": 400}
+    left = pd.DataFrame({"business": range(400), "users": [list(range(30))] * 400})
+    assert len(ops._most_shared(3, at_once=1000)(left, left)) == 1200
