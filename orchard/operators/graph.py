@@ -7,14 +7,12 @@ Two notions of friendship are used, as each job defines:
 * **undirected edges** (edge list, triangles, rebuilt adjacency): any listing in
   either direction, including ids that have no adjacency row.
 
-Mutual friends of a pair are the intersection of two lists. Attaching both lists
-to every pair would copy a hub's long list onto each of its pairs (data moved in
-proportion to the sum of squared degrees). Instead each pair expands only the
-*shorter* of its two lists and probes the longer side's membership with an
-equi-join on ``(user, friend)``: the rows produced are the sum over pairs of the
-smaller degree, the classic bound for triangle listing, and hub lists are never
-copied. The probe keys ``(user, friend)`` spread a hub over many partitions, and
-adaptive execution splits any partition that is still skewed.
+Mutual friends of a pair are the intersection of two lists. The *shorter* list of each pair
+is sent to the user with the longer one and compared there as an array, so no row is
+shuffled per friend. Where the longer list has more than ``LONG_LIST`` ids, reading it once per
+pair would cost too much: those pairs expand their shorter list and probe the longer one
+with an equi-join on ``(user, friend)``, whose keys spread a hub over many partitions. Either
+way the ids moved are the sum over pairs of the smaller degree, and hub lists are never copied.
 """
 
 from __future__ import annotations
@@ -30,6 +28,8 @@ from orchard.session import run_dir
 from orchard.sources.sinks import write_table
 
 PAIR = ["user_a", "user_b"]
+#: Longer lists are probed id by id, not read as a whole for each pair.
+LONG_LIST = 1000
 
 
 # ---------------------------------------------------------------- list cleaning
@@ -96,34 +96,48 @@ def _orient(pairs: DataFrame, size_a: str, size_b: str) -> DataFrame:
 def common_friends(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """``user_a, user_b, friend_id`` for each id in both cleaned lists of a pair.
 
-    ``pairs`` carries ``n_friends_a``/``n_friends_b``; ``users`` has ``user_id, friends``.
+    ``pairs`` have a long list and carry ``n_friends_a``/``n_friends_b``; ``users`` has
+    ``user_id, friends, n_friends``.
     The shorter list is expanded and probed against the longer one (see module doc).
     """
     oriented = _orient(pairs, "n_friends_a", "n_friends_b").select(*PAIR, "s", "l")
     expanded = (oriented.join(users.select(F.col("user_id").alias("s"), "friends"), "s")
                 .select(*PAIR, "l", F.explode("friends").alias("friend_id")))
-    listing = users.select(F.col("user_id").alias("l"), F.explode("friends").alias("friend_id"))
+    listing = (users.where(F.col("n_friends") > LONG_LIST)
+               .select(F.col("user_id").alias("l"), F.explode("friends").alias("friend_id")))
     return expanded.join(listing, ["l", "friend_id"], "left_semi").select(*PAIR, "friend_id")
 
 
+def _side_by_side(pairs: DataFrame, users: DataFrame, size: str, columns: Sequence[str]) -> DataFrame:
+    """``user_a, user_b`` with ``columns`` of both users as ``<column>_s`` and ``<column>_l``, for pairs
+    without a long list. ``s`` is the user with the smaller ``size``."""
+    def own(side: str) -> DataFrame:
+        return users.select(F.col("user_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+
+    short = pairs.where(F.greatest(f"{size}_a", f"{size}_b") <= LONG_LIST)
+    return _orient(short, f"{size}_a", f"{size}_b").select(*PAIR, "s", "l").join(own("s"), "s").drop("s").join(own("l"), "l")
+
+
+def _with_long_list(pairs: DataFrame, size: str) -> DataFrame:
+    return pairs.where(F.greatest(f"{size}_a", f"{size}_b") > LONG_LIST)
+
+
 def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
     """Every listed friend pair with its ascending list of mutual friends (empty kept)."""
     users = users_with_lists(adjacency)
     pairs = pairs_with(users, ["n_friends"])
-    lists = (common_friends(pairs, users).groupBy(*PAIR)
+    mutual = F.array_intersect("friends_s", "friends_l")  # in the order of the first list
+    long = _with_long_list(pairs, "n_friends")
+    lists = (common_friends(long, users).groupBy(*PAIR)
              .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual")))
     empty = F.array().cast("array<bigint>")
-    return (pairs.join(lists, PAIR, "left")
-            .select(*PAIR, F.coalesce("mutual", empty).alias("mutual")))
+    return (_side_by_side(pairs, users, "n_friends", ["friends"]).select(*PAIR, mutual.alias("mutual"))
+            .unionByName(long.join(lists, PAIR, "left").select(*PAIR, F.coalesce("mutual", empty).alias("mutual"))))
 
 
 def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
     """Every listed friend pair with its number of mutual friends (zeros kept)."""
-    users = users_with_lists(adjacency)
-    pairs = pairs_with(users, ["n_friends"])
-    counts = common_friends(pairs, users).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("mutual_count"))
-    return (pairs.join(counts, PAIR, "left")
-            .select(*PAIR, F.coalesce("mutual_count", F.lit(0)).cast("long").alias("mutual_count")))
+    return mutual_friend_lists(adjacency).select(*PAIR, F.size("mutual").cast("long").alias("mutual_count"))
 
 
 def mutual_friend_histogram(adjacency: DataFrame) -> DataFrame:

@@ -139,3 +139,25 @@ def test_friend_suggestions_match_brute_force(spark, hub_degree):
     for n in (1, 3, 10):
         got = sorted(tuple(r) for r in ops.friend_suggestions(adj, n, hub_degree, block_ids=8).collect())
         assert got == _brute_suggestions(lists, n), (hub_degree, n)
+
+
+@pytest.mark.parametrize("long_list", [0, 4, 1000])
+def test_short_and_long_lists_give_the_same_pairs(spark, monkeypatch, long_list):
+    monkeypatch.setattr(ops, "LONG_LIST", long_list)
+    rng = random.Random(2)
+    lists = {u: [rng.choice([*range(40), None]) for _ in range(rng.randint(0, 12))] for u in range(40)}
+    lists[3] = [*range(40)] * 2
+    adj = spark.createDataFrame(list(lists.items()), SCHEMAS["adjacency"])
+    clean = {u: {x for x in f if x is not None and x != u} for u, f in lists.items()}
+    pairs = [(a, b) for a in lists for b in range(a + 1, 40) if clean[a] and clean[b] and (b in clean[a] or a in clean[b])]
+    assert _rows(ops.mutual_friend_lists(adj)) == [(a, b, tuple(sorted(clean[a] & clean[b]))) for a, b in pairs]
+    both = {(a, b): [x for x in lists[a] + lists[b] if x is not None] for a, b in pairs}
+    assert _rows(ops.pair_repeated_friend_counts(adj)) == [
+        (a, b, sum(f.count(x) > 1 for x in set(f))) for (a, b), f in both.items()]
+
+
+def test_friends_of_ordinary_pairs_are_not_shuffled_one_by_one(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ops, "LONG_LIST", 1 << 40)  # leaves the branch for long lists empty
+    pairs = ops.pairs_with(users := ops.users_with_lists(jobs._adjacency(spark, sf001)), ["n_friends"])
+    plan = ops._side_by_side(pairs, users, "n_friends", ["friends"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1  # the listings that make the pairs
