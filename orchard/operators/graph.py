@@ -201,33 +201,48 @@ def raw_id_counts(adjacency: DataFrame) -> DataFrame:
             .groupBy("user_id", "id").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _raw_sets(adjacency: DataFrame) -> DataFrame:
+    """Users with a list: ``user_id, friends, ids, repeats, n_raw, n_rep``. ``ids`` are the distinct ids
+    of the list as stored, and ``repeats`` those that it holds twice or more, both with their sizes."""
+    ids = F.array_sort(F.filter("friends", lambda x: x.isNotNull()))
+    # In a sorted list, a repeated id equals the next one.
+    pairs = F.zip_with(ids, F.slice(ids, F.lit(2), F.greatest(F.size(ids), F.lit(0))), lambda x, y: F.when(x == y, x))
+    cleaned = clean_friends(F.col("friends"), F.col("user_id"))
+    return adjacency.where(F.size(cleaned) > 0).select(
+        "user_id", cleaned.alias("friends"), F.array_distinct(ids).alias("ids"),
+        F.array_distinct(F.filter(pairs, lambda x: x.isNotNull())).alias("repeats"),
+    ).select("*", F.size("ids").alias("n_raw"), F.size("repeats").alias("n_rep"))
+
+
 def pair_repeated_friend_counts(adjacency: DataFrame) -> DataFrame:
     """Per listed pair: distinct ids occurring at least twice across both raw lists.
 
-    With ``m_u(x)`` the multiplicity of x in u's raw list, the count is the number of
-    x with ``m_s(x) + m_l(x) >= 2``. Ids of the shorter raw list ``s`` are expanded and
-    probed for ``m_l``; ids occurring only in ``l`` count when ``m_l >= 2``, which is
-    ``repeats(l)`` minus those already seen in ``s``.
+    These are the ids that both lists hold, and those that one of them repeats. For pairs with a
+    long list, ids of the shorter raw list ``s`` are expanded and looked up in the longer one, ``l``;
+    those only in ``l`` count when it repeats them, which is ``repeats(l)`` minus those seen in ``s``.
     """
-    counts = raw_id_counts(adjacency)
-    sizes = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_raw"),
-                                          F.count_if(F.col("n") >= 2).alias("n_rep"))
-    users = users_with_lists(adjacency).join(sizes, "user_id")
+    users = _raw_sets(adjacency)
     pairs = pairs_with(users, ["n_raw", "n_rep"])
-    oriented = _orient(pairs, "n_raw_a", "n_raw_b")
+    twice = F.array_union(F.array_union("repeats_s", "repeats_l"), F.array_intersect("ids_s", "ids_l"))
+    short = (_side_by_side(pairs, users, "n_raw", ["ids", "repeats"])
+             .select(*PAIR, F.size(twice).cast("long").alias("repeated_count")))
+
+    oriented = _orient(_with_long_list(pairs, "n_raw"), "n_raw_a", "n_raw_b")
     rep_l = F.when(F.col("l") == F.col("user_a"), F.col("n_rep_a")).otherwise(F.col("n_rep_b"))
-    oriented = oriented.select(*PAIR, "s", "l", rep_l.alias("rep_l"))
-    expanded = oriented.join(counts.select(F.col("user_id").alias("s"), F.col("id").alias("x"),
-                                           F.col("n").alias("n_s")), "s")
-    probe = counts.select(F.col("user_id").alias("l"), F.col("id").alias("x"), F.col("n").alias("n_l"))
+    ids = F.concat(F.transform("ids", lambda x: F.struct(x.alias("x"), F.lit(False).alias("again"))),
+                   F.transform("repeats", lambda x: F.struct(x.alias("x"), F.lit(True).alias("again"))))
+    expanded = (oriented.select(*PAIR, "s", "l", rep_l.alias("rep_l"))
+                .join(users.select(F.col("user_id").alias("s"), "ids", "repeats"), "s")
+                .select(*PAIR, "l", "rep_l", F.inline(ids)))
+    probe = raw_id_counts(adjacency.where(F.size("friends") > LONG_LIST)).toDF("l", "x", "n_l")
     hits = expanded.join(probe, ["l", "x"], "left").withColumn("n_l", F.coalesce("n_l", F.lit(0)))
+    # An id of s counts if l has it too, or else if s repeats it.
     per_pair = hits.groupBy(*PAIR).agg(
         F.any_value("rep_l").alias("rep_l"),
-        F.count_if(F.col("n_s") + F.col("n_l") >= 2).alias("both"),
-        F.count_if(F.col("n_l") >= 2).alias("rep_l_seen"))
+        F.count_if(F.col("again") == (F.col("n_l") == 0)).alias("both"),
+        F.count_if(~F.col("again") & (F.col("n_l") >= 2)).alias("rep_l_seen"))
     count = F.col("both") + F.col("rep_l") - F.col("rep_l_seen")
-    return (pairs.select(*PAIR).join(per_pair, PAIR, "left")
-            .select(*PAIR, F.coalesce(count, F.lit(0)).cast("long").alias("repeated_count")))
+    return short.unionByName(per_pair.select(*PAIR, count.cast("long").alias("repeated_count")))
 
 
 def _both_ways(df: DataFrame, a: str, b: str, first: str, second: str,
