@@ -7,12 +7,13 @@ Two notions of friendship are used, as each job defines:
 * **undirected edges** (edge list, triangles, rebuilt adjacency): any listing in
   either direction, including ids that have no adjacency row.
 
-Mutual friends of a pair are the intersection of two lists. The *shorter* list of each pair
-is sent to the user with the longer one and compared there as an array, so no row is
-shuffled per friend. Where the longer list has more than ``LONG_LIST`` ids, reading it once per
+Mutual friends of a pair are the intersection of two lists. Users with at most ``SENT_LIST``
+friends send their list along with each listing, so most pairs are found and compared in one
+shuffle. For the others, the *shorter* list is sent to the user with the longer one and compared
+there as an array. Where the longer list has more than ``LONG_LIST`` ids, reading it once per
 pair would cost too much: those pairs expand their shorter list and probe the longer one
-with an equi-join on ``(user, friend)``, whose keys spread a hub over many partitions. Either
-way the ids moved are the sum over pairs of the smaller degree, and hub lists are never copied.
+with an equi-join on ``(user, friend)``, whose keys spread a hub over many partitions. Hub lists
+are never copied.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from orchard.sources.sinks import write_table
 PAIR = ["user_a", "user_b"]
 #: Longer lists are probed id by id, not read as a whole for each pair.
 LONG_LIST = 1000
+#: Longer lists are sent only where they are the shorter one of a pair.
+SENT_LIST = 100
 
 
 # ---------------------------------------------------------------- list cleaning
@@ -122,16 +125,44 @@ def _with_long_list(pairs: DataFrame, size: str) -> DataFrame:
     return pairs.where(F.greatest(f"{size}_a", f"{size}_b") > LONG_LIST)
 
 
+def _met_pairs(users: DataFrame) -> DataFrame:
+    """Listed pairs with ``mutual`` where it could be told at once, or else with both sizes.
+
+    Each listing goes to the listed user. The one with the smaller id brings its list, and the two
+    are compared there. A listing by the other user only matters if it isn't returned. Those pairs
+    and pairs with a list of more than ``SENT_LIST`` ids are left open, and may come twice.
+    """
+    short = F.when(F.col("n_friends") <= SENT_LIST, F.col("friends"))
+    listed = (users.select(F.col("user_id").alias("u"), F.col("n_friends").alias("n_u"), short.alias("ids"), "friends")
+              .select("u", "n_u", "ids", F.explode("friends").alias("v"))
+              .withColumn("ids", F.when(F.col("u") < F.col("v"), F.col("ids"))))
+    own = users.select(F.col("user_id").alias("v"), F.col("n_friends").alias("n_v"), short.alias("own"))
+    first = F.col("u") < F.col("v")
+    mutual = F.array_intersect("ids", "own")  # in the order of the first list
+    returned = ~first & (F.col("n_u") <= SENT_LIST) & F.coalesce(F.array_contains("own", F.col("u")), F.lit(False))
+    return listed.join(own, "v").where(~returned).select(
+        F.least("u", "v").alias("user_a"), F.greatest("u", "v").alias("user_b"),
+        F.when(mutual.isNull(), F.when(first, F.col("n_u")).otherwise(F.col("n_v"))).alias("n_friends_a"),
+        F.when(mutual.isNull(), F.when(first, F.col("n_v")).otherwise(F.col("n_u"))).alias("n_friends_b"),
+        mutual.alias("mutual"))
+
+
 def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
-    """Every listed friend pair with its ascending list of mutual friends (empty kept)."""
-    users = users_with_lists(adjacency)
-    pairs = pairs_with(users, ["n_friends"])
-    mutual = F.array_intersect("friends_s", "friends_l")  # in the order of the first list
+    """Every listed friend pair with its ascending list of mutual friends (empty kept).
+
+    Lists and pairs are written once to the session's shared folder, as several steps read them.
+    """
+    work = run_dir(adjacency.sparkSession, "mutual_friend_lists")
+    users = write_table(users_with_lists(adjacency), f"{work}/lists")
+    met = write_table(_met_pairs(users), f"{work}/pairs")
+    pairs = met.where(F.col("mutual").isNull()).drop("mutual").distinct()
+    mutual = F.array_intersect("friends_s", "friends_l")
     long = _with_long_list(pairs, "n_friends")
     lists = (common_friends(long, users).groupBy(*PAIR)
              .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual")))
     empty = F.array().cast("array<bigint>")
-    return (_side_by_side(pairs, users, "n_friends", ["friends"]).select(*PAIR, mutual.alias("mutual"))
+    return (met.where(F.col("mutual").isNotNull()).select(*PAIR, "mutual")
+            .unionByName(_side_by_side(pairs, users, "n_friends", ["friends"]).select(*PAIR, mutual.alias("mutual")))
             .unionByName(long.join(lists, PAIR, "left").select(*PAIR, F.coalesce("mutual", empty).alias("mutual"))))
 
 

@@ -161,3 +161,22 @@ def test_friends_of_ordinary_pairs_are_not_shuffled_one_by_one(spark, sf001, mon
     pairs = ops.pairs_with(users := ops.users_with_lists(jobs._adjacency(spark, sf001)), ["n_friends"])
     plan = ops._side_by_side(pairs, users, "n_friends", ["friends"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") == 1  # the listings that make the pairs
+
+
+@pytest.mark.parametrize("sent_list", [0, 4, 100])
+def test_lists_sent_at_once_and_later_give_the_same_pairs(spark, monkeypatch, sent_list):
+    monkeypatch.setattr(ops, "SENT_LIST", sent_list)
+    monkeypatch.setattr(ops, "LONG_LIST", 8)
+    rng = random.Random(5)
+    lists = {u: {x for x in range(45) if x != u and rng.random() < (0.7 if u < 3 else 0.12)} for u in range(40)}
+    adj = spark.createDataFrame([(u, [*f]) for u, f in lists.items()], SCHEMAS["adjacency"])
+    assert _rows(ops.mutual_friend_lists(adj)) == [
+        (a, b, tuple(sorted(lists[a] & lists[b]))) for a in lists for b in range(a + 1, 40)
+        if lists[a] and lists[b] and (b in lists[a] or a in lists[b])]
+
+
+def test_pairs_that_list_each_other_are_compared_in_one_shuffle(spark):
+    adj = spark.createDataFrame([(1, [2, 3]), (2, [1, 3]), (3, [1, 2, 4]), (4, [1, 3])], SCHEMAS["adjacency"])
+    # Only 4 lists 1 without being listed by it.
+    assert _rows(ops._met_pairs(ops.users_with_lists(adj)).select("user_a", "user_b", "mutual")) == [
+        (1, 2, (3,)), (1, 3, (2,)), (1, 4, None), (2, 3, (1,)), (3, 4, (1,))]
