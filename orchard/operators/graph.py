@@ -431,25 +431,34 @@ def friend_suggestions(adjacency: DataFrame, n: int = 10, hub_degree: int | None
     light = mids.where(F.col("deg") <= hub_degree).select("w", "v")
     heavy = mids.where(F.col("deg") > hub_degree).select(F.col("w").alias("h"), "v")
 
-    # Shared light friends per ordered pair; each light friend adds at most deg^2 rows.
-    light_pairs = write_table(light.select("w", F.col("v").alias("u")).join(light, "w")
-                              .where(F.col("u") != F.col("v"))
-                              .groupBy("u", "v").agg(F.count(F.lit(1)).alias("light")),
-                              f"{work}/light_pairs")
     sigs = write_table(heavy.groupBy("v").agg(F.array_sort(F.collect_list("h")).alias("S")),
                        f"{work}/heavy_sets")
     friend_rows = nb.select(F.col("x").alias("u"), F.col("y").alias("v"))
 
+    # Shared light friends per pair u < v; each light friend adds at most deg^2 / 2 rows. Friends
+    # are marked in the same pass. Only pairs in which both have heavy friends meet heavy sets later.
+    marked = light.join(sigs.select("v", F.lit(True).alias("has")), "v", "left").select(
+        "w", "v", F.col("has").isNotNull().alias("has"))
+    shared = (marked.toDF("w", "u", "has_u").join(marked, "w").where("u < v")
+              .select("u", "v", F.lit(1).alias("light"), (F.col("has_u") & F.col("has")).alias("both")))
+    friends = friend_rows.where("u < v").select("u", "v", F.lit(0).alias("light"), F.lit(None).cast("boolean").alias("both"))
+    light_pairs = write_table(shared.unionByName(friends).groupBy("u", "v").agg(
+        F.sum("light").alias("light"), F.min("light").alias("least"), F.max("both").alias("both"))
+        .where("light > 0").select("u", "v", "light", (F.col("least") == 0).alias("friends"), "both"),
+        f"{work}/light_pairs")
+    light_rows = _both_ways(light_pairs.where("both"), "u", "v", "u", "v")
+
     hu = sigs.select(F.col("v").alias("u"), F.col("S").alias("Hu"))
     hv = sigs.select("v", F.col("S").alias("Hv"))
-    shared_heavy = F.coalesce(F.size(F.array_intersect("Hu", "Hv")), F.lit(0))
-    via_light = (light_pairs.join(friend_rows, ["u", "v"], "left_anti")
-                 .join(hu, "u", "left").join(hv, "v", "left")
-                 .select("u", "v", (F.col("light") + shared_heavy).alias("cnt")))
+    strangers = light_pairs.where(~F.col("friends"))
+    with_heavy = (strangers.where("both").join(hu, "u").join(hv, "v")
+                  .select("u", "v", (F.col("light") + F.size(F.array_intersect("Hu", "Hv"))).alias("cnt")))
+    via_light = _both_ways(strangers.where(~F.col("both")).select("u", "v", F.col("light").alias("cnt"))
+                           .unionByName(with_heavy), "u", "v", "u", "v", ["cnt"])
 
     # Heavy-only candidates. k(u, S) may count a skipped member twice (a friend also
     # reached through a light friend); a larger prefix only reads a few more rows.
-    skipped = (friend_rows.unionByName(light_pairs.select("u", "v"))
+    skipped = (friend_rows.unionByName(light_rows)
                .unionByName(nb.select(F.col("x").alias("u"), F.col("x").alias("v")).distinct()))
     skips = (skipped.join(sigs, "v").groupBy("u", "S").agg(F.count(F.lit(1)).alias("k")))
     sig_keys = sigs.select("S").distinct()
@@ -465,7 +474,7 @@ def friend_suggestions(adjacency: DataFrame, n: int = 10, hub_degree: int | None
     via_heavy = (wants.join(members, ["S", "j"]).where(F.col("r") < F.col("m"))
                  .where(F.col("u") != F.col("v"))
                  .join(friend_rows, ["u", "v"], "left_anti")
-                 .join(light_pairs.select("u", "v"), ["u", "v"], "left_anti")
+                 .join(light_rows, ["u", "v"], "left_anti")
                  .select("u", "v", "cnt"))
 
     order = Window.partitionBy("u").orderBy(F.desc("cnt"), F.asc("v"))

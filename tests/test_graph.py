@@ -180,3 +180,11 @@ def test_pairs_that_list_each_other_are_compared_in_one_shuffle(spark):
     # Only 4 lists 1 without being listed by it.
     assert _rows(ops._met_pairs(ops.users_with_lists(adj)).select("user_a", "user_b", "mutual")) == [
         (1, 2, (3,)), (1, 3, (2,)), (1, 4, None), (2, 3, (1,)), (3, 4, (1,))]
+
+
+def test_shared_friends_are_counted_once_per_pair(spark, small, scratch):
+    ops.friend_suggestions(small, hub_degree=10, work_dir=scratch)
+    pairs = spark.read.parquet(f"{scratch}/light_pairs")
+    # 1 and 4 share 3, and 3 and 10 share 1 and 2; the others are friends themselves.
+    assert _rows(pairs.where("NOT friends").select("u", "v", "light")) == [(1, 4, 1), (2, 4, 1), (3, 10, 2)]
+    assert pairs.where("u >= v").isEmpty()
