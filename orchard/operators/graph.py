@@ -19,9 +19,9 @@ are never copied.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.lists import clean_friends
@@ -147,28 +147,38 @@ def _met_pairs(users: DataFrame) -> DataFrame:
         mutual.alias("mutual"))
 
 
-def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
-    """Every listed friend pair with its ascending list of mutual friends (empty kept).
+def _per_pair(adjacency: DataFrame, name: str, of_list: Callable[[Column], Column], of_ids: Column,
+              of_none: Column) -> DataFrame:
+    """Every listed friend pair with what ``of_list`` makes of its list of mutual friends, as ``name``.
 
+    ``of_ids`` makes the same of rows with a ``friend_id`` each, and ``of_none`` is its value without any.
     Lists and pairs are written once to the session's shared folder, as several steps read them.
     """
-    work = run_dir(adjacency.sparkSession, "mutual_friend_lists")
+    work = run_dir(adjacency.sparkSession, name)
     users = write_table(users_with_lists(adjacency), f"{work}/lists")
-    met = write_table(_met_pairs(users), f"{work}/pairs")
-    pairs = met.where(F.col("mutual").isNull()).drop("mutual").distinct()
-    mutual = F.array_intersect("friends_s", "friends_l")
+    met = write_table(_met_pairs(users).withColumn("mutual", of_list(F.col("mutual"))), f"{work}/pairs")
+    # Stored, so that their size is known: where few pairs are open, only their users' lists are shuffled.
+    pairs = write_table(met.where(F.col("mutual").isNull()).drop("mutual").distinct(), f"{work}/open")
+    members = users.join(pairs.select(F.explode(F.array(*PAIR)).alias("user_id")), "user_id", "left_semi")
     long = _with_long_list(pairs, "n_friends")
-    lists = (common_friends(long, users).groupBy(*PAIR)
-             .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual")))
-    empty = F.array().cast("array<bigint>")
+    found = common_friends(long, members).groupBy(*PAIR).agg(of_ids.alias("mutual"))
+    mutual = of_list(F.array_intersect("friends_s", "friends_l"))
     return (met.where(F.col("mutual").isNotNull()).select(*PAIR, "mutual")
-            .unionByName(_side_by_side(pairs, users, "n_friends", ["friends"]).select(*PAIR, mutual.alias("mutual")))
-            .unionByName(long.join(lists, PAIR, "left").select(*PAIR, F.coalesce("mutual", empty).alias("mutual"))))
+            .unionByName(_side_by_side(pairs, members, "n_friends", ["friends"]).select(*PAIR, mutual.alias("mutual")))
+            .unionByName(long.join(found, PAIR, "left").select(*PAIR, F.coalesce("mutual", of_none).alias("mutual")))
+            .withColumnRenamed("mutual", name))
+
+
+def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
+    """Every listed friend pair with its ascending list of mutual friends (empty kept)."""
+    return _per_pair(adjacency, "mutual", lambda ids: ids, F.array_sort(F.collect_list("friend_id")),
+                     F.array().cast("array<bigint>"))
 
 
 def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
     """Every listed friend pair with its number of mutual friends (zeros kept)."""
-    return mutual_friend_lists(adjacency).select(*PAIR, F.size("mutual").cast("long").alias("mutual_count"))
+    return _per_pair(adjacency, "mutual_count", lambda ids: F.array_size(ids).cast("long"), F.count("friend_id"),
+                     F.lit(0).cast("long"))
 
 
 def mutual_friend_histogram(adjacency: DataFrame) -> DataFrame:

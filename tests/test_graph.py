@@ -188,3 +188,14 @@ def test_shared_friends_are_counted_once_per_pair(spark, small, scratch):
     # 1 and 4 share 3, and 3 and 10 share 1 and 2; the others are friends themselves.
     assert _rows(pairs.where("NOT friends").select("u", "v", "light")) == [(1, 4, 1), (2, 4, 1), (3, 10, 2)]
     assert pairs.where("u >= v").isEmpty()
+
+
+def test_counts_of_mutual_friends_keep_no_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ops, "run_dir", lambda _, job: f"{tmp_path}/{job}")
+    # Users 1 and 2 list each other, 3 lists 1 only, and user 4 has a list that isn't sent to others.
+    friends = {1: [2, 5, 6], 2: [1, 5, 6, 7], 3: [1, 6], 4: [1, *range(5, 200)]}
+    df = spark.createDataFrame(list(friends.items()), "user_id long, friends array<long>")
+    found = {(r.user_a, r.user_b): r.mutual_count for r in ops.mutual_friend_counts(df).collect()}
+    assert found == {(1, 2): 2, (1, 3): 1, (1, 4): 2}
+    stored = spark.read.parquet(f"{tmp_path}/mutual_count/pairs")
+    assert stored.schema["mutual"].dataType.simpleString() == "bigint"
